@@ -47,13 +47,13 @@ def time_of_day(ts) -> Column:
     ts = _col(ts)
     midnight = ts.cast("date").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", midnight, ts)
-    return F.format_string(
+    return F.when(ts.isNotNull(), F.format_string(
         "%02d:%02d:%02d.%06d",
         (micros / F.lit(3_600_000_000)).cast("long"),
         (micros % F.lit(3_600_000_000) / F.lit(60_000_000)).cast("long"),
         (micros % F.lit(60_000_000) / F.lit(1_000_000)).cast("long"),
         micros % F.lit(1_000_000),
-    ).alias("time_of_day")
+    )).alias("time_of_day")
 
 
 def date_text(d) -> Column:

@@ -5,16 +5,20 @@ by the hex MD5 digest of '<seed>:<row_key>' and then by row_key, and the
 first floor(n * drop_fraction) are removed. The result does not depend on
 partitioning or input order, unlike `DataFrame.sample`.
 
-A plain window over each month would sort a whole month in one task, and a
-single month may hold a large share of all records. Instead:
-
-1. count records per (month, digest prefix bucket): a partial aggregate,
-   so the shuffle carries at most months x buckets rows;
-2. a running sum over that small table finds, per month, the one bucket
-   that holds the cut and how many of its records still have to go;
-3. records in lower buckets are dropped and those in higher buckets kept
-   with a narrow filter; only the records of the cut bucket (about
-   1/65536 of the month) are ranked exactly.
+The plan depends on the size of the largest month, measured first with one
+small aggregate (one row per month):
+
+* when every month fits one task (at most `max_rows_per_task` records), a
+  window per month ranks the records: one shuffle, one sort per month;
+* otherwise a single month may hold a large share of all records and must
+  not be sorted in one task. Records are split into 16^d buckets by the
+  first d hex digits of their digest (d chosen so a bucket fits a task):
+  1. count records per (month, bucket): a partial aggregate, so the shuffle
+     carries at most months x buckets rows;
+  2. a running sum over that small table finds, per month, the one bucket
+     holding the cut and how many of its records still have to go;
+  3. records in lower buckets are dropped and those in higher buckets kept
+     by a narrow filter; only the records of the cut bucket are ranked.
 """
 
 from __future__ import annotations
@@ -22,7 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PREFIX_HEX_DIGITS = 4  # 65,536 buckets per month
+# A month up to this many records is ranked within one task.
+MAX_ROWS_PER_TASK = 2_000_000
 
 
 def sample_digest(key, seed: int = 42) -> Column:
@@ -32,18 +37,43 @@ def sample_digest(key, seed: int = 42) -> Column:
 
 
 def exact_downsample(df: DataFrame, by: str = "source_month", key: str = "row_key",
-                     seed: int = 42, drop_fraction: float = 0.5) -> DataFrame:
+                     seed: int = 42, drop_fraction: float = 0.5,
+                     max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Remove exactly floor(n * drop_fraction) rows of each `by` group, seeded.
 
     Rows sharing `key` must be identical copies (which copy survives then
     does not matter). Returns the kept rows with the input's columns.
     """
-    cols = df.columns
     if drop_fraction <= 0:
         return df
+    largest = (df.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
+                 .agg(F.max("n").alias("m")).first()["m"]) or 0
+    digits = 0
+    while largest > max_rows_per_task * 16 ** digits and digits < 8:
+        digits += 1
+    if digits == 0:
+        return _ranked_downsample(df, by, key, seed, drop_fraction)
+    return _bucketed_downsample(df, by, key, seed, drop_fraction, digits)
+
+
+def _ranked_downsample(df: DataFrame, by: str, key: str, seed: int,
+                       drop_fraction: float) -> DataFrame:
+    """One window per group: rank by (digest, key) and keep ranks above the cut."""
+    group = Window.partitionBy(by)
+    ranked = (df.withColumn("_rank", F.row_number().over(
+                  group.orderBy(sample_digest(key, seed), key)))
+                .withColumn("_n", F.count(F.lit(1)).over(group)))
+    return ranked.where(F.col("_rank") > F.floor(F.col("_n") * F.lit(drop_fraction))) \
+        .select(*df.columns)
+
+
+def _bucketed_downsample(df: DataFrame, by: str, key: str, seed: int,
+                         drop_fraction: float, digits: int) -> DataFrame:
+    """Find each group's cut in a small bucket table; rank only the cut bucket."""
+    cols = df.columns
     tagged = (df.withColumn("_digest", sample_digest(key, seed))
-                .withColumn("_bucket", F.conv(F.substring("_digest", 1, PREFIX_HEX_DIGITS),
-                                              16, 10).cast("int")))
+                .withColumn("_bucket", F.conv(F.substring("_digest", 1, digits),
+                                              16, 10).cast("long")))
 
     counts = tagged.groupBy(by, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     running = Window.partitionBy(by).orderBy("_bucket").rowsBetween(
@@ -57,7 +87,7 @@ def exact_downsample(df: DataFrame, by: str = "source_month", key: str = "row_ke
             .select(F.col(by).alias("_cut_by"), F.col("_bucket").alias("_cut_bucket"),
                     (F.col("_drop") - F.col("_before")).alias("_cut_need")))
 
-    # One row per month: AQE broadcasts it once measured small.
+    # One row per group: adaptive execution broadcasts it once measured small.
     joined = tagged.join(cuts, tagged[by].eqNullSafe(cuts["_cut_by"]), "left")
     above = joined.where(F.col("_cut_bucket").isNull()
                          | (F.col("_bucket") > F.col("_cut_bucket")))

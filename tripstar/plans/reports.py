@@ -23,16 +23,23 @@ def _cube_with_total(pre: DataFrame, keys: list[str], measure: str,
                      out_keys: list[str], out_measure: str) -> DataFrame:
     """SUM(measure) over the cube of `keys`; empty input still gives the total row.
 
-    Spark's cube yields no row for empty input, so the grand total comes
-    from a global aggregate, which always yields one row.
+    Spark's cube yields no row for empty input. One marker row with NULL
+    keys and no amount is added before the cube: it guarantees the grand
+    total group, and groups made of the marker alone are dropped, so the
+    cube stays a single pass over its input.
     """
-    cube = (pre.cube(*keys).agg(F.sum(measure).alias("_s"), F.grouping_id().alias("_g"))
-               .where(F.col("_g") != (1 << len(keys)) - 1).drop("_g"))
-    total = pre.agg(F.sum(measure).alias("_s"))
-    for k in keys:
-        total = total.withColumn(k, F.lit(None).cast(pre.schema[k].dataType))
-    both = cube.unionByName(total.select(*keys, "_s"))
-    out = both.select(*[F.col(k).alias(o) for k, o in zip(keys, out_keys)],
+    spark = pre.sparkSession
+    marker = spark.range(1).select(
+        *[F.lit(None).cast(pre.schema[k].dataType).alias(k) for k in keys],
+        F.lit(None).cast(pre.schema[measure].dataType).alias(measure),
+        F.lit(0).alias("_real"))
+    rows = pre.select(*keys, measure, F.lit(1).alias("_real")).unionByName(marker)
+    full = (1 << len(keys)) - 1
+    cube = (rows.cube(*keys)
+                .agg(F.sum(measure).alias("_s"), F.max("_real").alias("_real"),
+                     F.grouping_id().alias("_g"))
+                .where((F.col("_real") == 1) | (F.col("_g") == full)))
+    out = cube.select(*[F.col(k).alias(o) for k, o in zip(keys, out_keys)],
                       F.col("_s").cast(MONEY_SUM).alias(out_measure))
     return out.orderBy(*[F.asc_nulls_last(o) for o in out_keys])
 

@@ -26,7 +26,6 @@ from tripstar.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
 
 FILE_PREFIX = "green_tripdata_"
 FILE_SUFFIX = ".parquet"
-FILE_PATTERN = r"^green_tripdata_([0-9]{4})-([0-9]{2})\.parquet$"
 
 
 def month_start(value) -> dt.date:
@@ -43,12 +42,19 @@ def file_name_of(month: dt.date) -> str:
 
 
 def month_of_file(source_file) -> Column:
-    """First day of the month named in a monthly file name; NULL if it names none."""
+    """First day of the month named in a monthly file name; NULL if it names none.
+
+    The name has a fixed layout, so the year and month are read at fixed
+    positions (cheap per row) and anything else in the name gives NULL.
+    """
     c = F.col(source_file) if isinstance(source_file, str) else source_file
-    year = F.regexp_extract(c, FILE_PATTERN, 1)
-    month = F.regexp_extract(c, FILE_PATTERN, 2)
-    return first_of_month(F.when(year != "", year.cast("int")),
-                          F.when(month != "", month.cast("int")))
+    start = len(FILE_PREFIX) + 1
+    shaped = (c.startswith(FILE_PREFIX) & c.endswith(FILE_SUFFIX)
+              & (F.length(c) == len(FILE_PREFIX) + 7 + len(FILE_SUFFIX))
+              & (F.substring(c, start + 4, 1) == "-"))
+    year = F.substring(c, start, 4).try_cast("int")
+    month = F.substring(c, start + 5, 2).try_cast("int")
+    return F.when(shaped, first_of_month(year, month))
 
 
 def _read_records(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:

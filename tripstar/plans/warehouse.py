@@ -101,6 +101,17 @@ def write_month_partitions(df: DataFrame, path: str, schema: T.StructType,
             .write.mode("overwrite").parquet(f"{path}/source_month={m.isoformat()}")
 
 
+def load_position(datetime_dim: DataFrame, start="2015-01") -> DataFrame:
+    """One row: the month after the latest (pickup_year, pickup_month) pair, or `start`.
+
+    The pair is compared as one date, never as two separate maxima, so a
+    loaded December does not pin the month at 12.
+    """
+    latest = F.max(first_of_month("pickup_year", "pickup_month"))
+    return datetime_dim.agg(
+        F.coalesce(F.add_months(latest, 1), F.lit(month_start(start))).alias("next_month"))
+
+
 def load_audit(star: StarFromFiles) -> DataFrame:
     """Per file month: raw, sampled, rejected by reason, fact and date rows, fact revenue.
 
@@ -244,9 +255,7 @@ class Warehouse:
 
     def next_load_month(self, start="2015-01") -> DataFrame:
         """The month after the latest loaded (year, month) pair, or `start` when empty."""
-        latest = F.max(first_of_month("pickup_year", "pickup_month"))
-        return self.read("datetime_dim").agg(
-            F.coalesce(F.add_months(latest, 1), F.lit(month_start(start))).alias("next_month"))
+        return load_position(self.read("datetime_dim"), start)
 
     def load_summary(self, months: list[dt.date]) -> DataFrame:
         """Per loaded month: raw, sampled, fact and date rows and the fact revenue."""

@@ -1,41 +1,52 @@
 """A trip estimator learned from the fact table, to beat the route average.
 
 The route average minimises squared error, but trip durations and prices
-are skewed (meters left running, refunds), and the estimate is judged by
-absolute error, which the median minimises. The model is therefore a
-hierarchy of median tables, from the most to the least specific feature
-combination available at request time:
-
-    (pickup zone, drop-off zone, pickup hour)
-    (pickup zone, drop-off zone)
-    (unordered zone pair)
-    (pickup zone)
-    all trips
-
-A prediction uses the most specific level that saw at least `min_rows`
-training trips. Every level is one grouped percentile_approx (a mergeable
-sketch, aggregated map-side, so a hot zone costs no more than a cold one);
-the tables are bounded by the zone pairs and saved as Parquet.
+are skewed (meters left running, refunds) and estimates are judged by
+absolute error, which the median minimises. The model is a hierarchy of
+statistics tables, from the most to the least specific combination of
+request-time features:
+
+    route_hour  (pickup zone, drop-off zone, pickup hour)
+    route       (pickup zone, drop-off zone)
+    pair        (unordered zone pair)
+    pickup      (pickup zone)
+    all         (every trip)
+
+Each table holds, per target, the median (percentile_approx, a mergeable
+sketch aggregated map-side), the mean and the row count. A configuration
+names the statistic, the levels tried in order and the support a level
+needs (`min_rows`). The configuration of each target is chosen on the last
+year of the training rows, with tables fitted on the years before it; the
+tables are then refitted on all training rows. The pooled route mean is one
+of the candidates, so validation falls back to it when medians do not help.
+All tables are bounded by zone pairs x hours and saved as Parquet.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.functions.keys import route_ends
 
 TARGETS = {"duration": "trip_duration_minutes", "price": "total_amount"}
-LEVELS = [
-    ("route_hour", ["pickup_id", "dropoff_id", "hour"]),
-    ("route", ["pickup_id", "dropoff_id"]),
-    ("pair", ["zone_a", "zone_b"]),
-    ("pickup", ["pickup_id"]),
-    ("all", []),
-]
-MIN_ROWS = 10
+LEVEL_KEYS = {
+    "route_hour": ["pickup_id", "dropoff_id", "hour"],
+    "route": ["pickup_id", "dropoff_id"],
+    "pair": ["zone_a", "zone_b"],
+    "pickup": ["pickup_id"],
+    "all": [],
+}
+# (statistic, levels in order, min_rows) candidates; the first is the pooled route mean.
+CANDIDATES = [("mean", ["pair", "all"], 1)] + [
+    ("median", levels, m)
+    for levels in (["route_hour", "route", "pair", "pickup", "all"],
+                   ["route", "pair", "pickup", "all"],
+                   ["pair", "pickup", "all"],
+                   ["pickup", "all"])
+    for m in (1, 3, 10, 30)]
 ACCURACY = 10_000
 
 
@@ -60,34 +71,79 @@ def request_features(estimates: DataFrame) -> DataFrame:
         F.floor("pickup_hours").cast("int").alias("hour"))
 
 
+def level_tables(train: DataFrame) -> dict[str, DataFrame]:
+    """Median, mean and count of each target per level key."""
+    aggs = []
+    for t in TARGETS:
+        aggs += [F.percentile_approx(t, 0.5, ACCURACY).alias(f"{t}_median"),
+                 F.avg(t).alias(f"{t}_mean"), F.count(t).alias(f"{t}_n")]
+    return {name: (train.groupBy(*keys).agg(*aggs) if keys else train.agg(*aggs))
+            for name, keys in LEVEL_KEYS.items()}
+
+
+def with_levels(rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Attach every level's statistics to each row (left joins on the level keys).
+
+    Keyed tables are bounded by zone pairs x hours: adaptive execution
+    broadcasts them once measured small. The overall table is one row.
+    """
+    out = rows
+    for name, keys in LEVEL_KEYS.items():
+        table = tables[name]
+        renamed = table.select(*keys, *[F.col(c).alias(f"{name}__{c}")
+                                        for c in table.columns if c not in keys])
+        out = out.join(renamed, keys, "left") if keys else out.crossJoin(F.broadcast(renamed))
+    return out
+
+
+def candidate_prediction(target: str, stat: str, levels: list[str], min_rows: int) -> Column:
+    """The prediction of one configuration from the attached level statistics."""
+    return F.coalesce(*[F.when(F.col(f"{lv}__{target}_n") >= (min_rows if LEVEL_KEYS[lv] else 1),
+                               F.col(f"{lv}__{target}_{stat}")) for lv in levels])
+
+
+def choose_configuration(train: DataFrame) -> dict[str, tuple]:
+    """Per target, the candidate with the least absolute error on the last training year."""
+    last = train.agg(F.max("source_month").alias("m")).first()["m"]
+    if last is None:
+        return {t: CANDIDATES[1] for t in TARGETS}
+    cut = F.lit(last.replace(month=1, day=1))
+    fit_rows = train.where(F.col("source_month") < cut)
+    valid = train.where(F.col("source_month") >= cut)
+    if fit_rows.limit(1).count() == 0:
+        return {t: CANDIDATES[1] for t in TARGETS}
+    scored = with_levels(valid, level_tables(fit_rows))
+    errors = scored.agg(*[
+        F.avg(F.abs(F.col(t) - candidate_prediction(t, *c))).alias(f"{t}__{i}")
+        for t in TARGETS for i, c in enumerate(CANDIDATES)]).first()
+    chosen = {}
+    for t in TARGETS:
+        scores = [(errors[f"{t}__{i}"], i) for i in range(len(CANDIDATES))
+                  if errors[f"{t}__{i}"] is not None]
+        chosen[t] = CANDIDATES[min(scores)[1]] if scores else CANDIDATES[1]
+    return chosen
+
+
 def fit(train: DataFrame, model_path: str) -> None:
-    """Learn the median tables of both targets and save them under model_path."""
-    for name, keys in LEVELS:
-        aggs = []
-        for t in TARGETS:
-            aggs += [F.percentile_approx(t, 0.5, ACCURACY).alias(f"{t}_median"),
-                     F.count(t).alias(f"{t}_n")]
-        table = train.groupBy(*keys).agg(*aggs) if keys else train.agg(*aggs)
+    """Choose each target's configuration, then save tables fitted on all training rows."""
+    spark = train.sparkSession
+    chosen = choose_configuration(train)
+    for name, table in level_tables(train).items():
         table.write.mode("overwrite").parquet(f"{model_path}/{name}")
+    spark.createDataFrame([(t, stat, ",".join(levels), m) for t, (stat, levels, m) in chosen.items()],
+                          "target string, stat string, levels string, min_rows int") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{model_path}/configuration")
 
 
-def predict(spark: SparkSession, features: DataFrame, model_path: str,
-            min_rows: int = MIN_ROWS) -> DataFrame:
-    """Add predicted_<target> columns from the saved median tables."""
-    out = features
-    for name, keys in LEVELS:
-        table = spark.read.parquet(f"{model_path}/{name}")
-        cols = []
-        for t in TARGETS:
-            cols.append(F.when(F.col(f"{t}_n") >= (min_rows if keys else 1),
-                               F.col(f"{t}_median")).alias(f"{t}_{name}"))
-        table = table.select(*keys, *cols)
-        # Keyed tables are bounded by zone pairs x hours: adaptive execution
-        # broadcasts them once measured small. The overall table is one row.
-        out = out.join(table, keys, "left") if keys else out.crossJoin(F.broadcast(table))
+def predict(spark: SparkSession, features: DataFrame, model_path: str) -> DataFrame:
+    """Add predicted_<target> columns from the saved tables and configuration."""
+    config = {r["target"]: (r["stat"], r["levels"].split(","), r["min_rows"])
+              for r in spark.read.parquet(f"{model_path}/configuration").collect()}
+    tables = {name: spark.read.parquet(f"{model_path}/{name}") for name in LEVEL_KEYS}
+    out = with_levels(features, tables)
     for t in TARGETS:
-        out = out.withColumn(f"predicted_{t}", F.coalesce(*[F.col(f"{t}_{n}") for n, _ in LEVELS]))
-    return out.drop(*[f"{t}_{n}" for t in TARGETS for n, _ in LEVELS])
+        out = out.withColumn(f"predicted_{t}", candidate_prediction(t, *config[t]))
+    return out.select(*features.columns, *[f"predicted_{t}" for t in TARGETS])
 
 
 def route_mean_baseline(train: DataFrame, rows: DataFrame) -> DataFrame:

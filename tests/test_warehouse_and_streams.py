@@ -159,3 +159,47 @@ def test_stream_restart_loads_only_new_files_and_survives_a_crash(spark, setup):
     assert again == [dt.date(2022, 1, 1), dt.date(2022, 2, 1)]
     for table in ["trip_fact", "datetime_dim"]:
         assert _table(wh, table) == _table(whole, table)
+
+
+CUBE_BY_MONTH_SQL = """
+SELECT d.pickup_year AS trip_year, d.pickup_month AS trip_month,
+       SUM(f.total_amount) AS total_transaction_amount
+FROM TRIP_FACT f JOIN datetime_dim d ON f.datetime_id = d.datetime_id
+GROUP BY CUBE (d.pickup_year, d.pickup_month)
+ORDER BY trip_year NULLS LAST, trip_month NULLS LAST
+"""
+
+TIPS_SQL = """
+SELECT payment_type, COUNT(*) AS num_trips, AVG(tip_amount) AS avg_tip_amount
+FROM trip_fact GROUP BY payment_type ORDER BY num_trips DESC, payment_type
+"""
+
+ROUTE_SQL = """
+SELECT COUNT(*) AS trips, AVG(trip_duration_minutes) AS avg_duration_minutes,
+       AVG(total_amount) AS avg_price
+FROM trip_fact f JOIN location_dim l ON f.location_id = l.location_id
+WHERE (l.pickup_zone = :a AND l.dropoff_zone = :b) OR (l.pickup_zone = :b AND l.dropoff_zone = :a)
+"""
+
+
+def test_sql_over_the_warehouse_matches_the_reports(spark, setup):
+    from tripstar.plans import reports
+    trips, zones = setup
+    wh = _warehouse(spark, trips, zones)
+    wh.backfill("2021-11", "2022-02")
+    cube_sql = [tuple(r) for r in wh.query(CUBE_BY_MONTH_SQL).collect()]
+    cube_df = [tuple(r) for r in reports.revenue_cube_by_month(
+        wh.read("trip_fact"), wh.read("datetime_dim")).collect()]
+    assert [r[:2] for r in cube_sql] == [r[:2] for r in cube_df]
+    assert all(abs(float(a[2]) - float(b[2])) < 1e-6 for a, b in zip(cube_sql, cube_df))
+
+    tips_sql = wh.query(TIPS_SQL).collect()
+    tips_df = reports.tips_by_payment_type(wh.read("trip_fact")).collect()
+    assert [(r[0], r[1]) for r in tips_sql] == [(r[0], r[1]) for r in tips_df]
+
+    by_name = wh.query(ROUTE_SQL, {"a": "a", "b": "b"}).first()
+    by_key = routes.route_estimate(wh.read("trip_fact"), 1, 2).first()
+    assert by_name["trips"] == by_key["trips"] > 0
+    assert float(by_name["avg_price"]) == pytest.approx(by_key["avg_price"])
+    # A value holding SQL text stays a value: it matches no zone.
+    assert wh.query(ROUTE_SQL, {"a": "a' OR '1'='1", "b": "b"}).first()["trips"] == 0

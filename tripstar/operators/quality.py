@@ -58,15 +58,24 @@ def key_violations(dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact key values with no equal dimension key: key_column, key_value, fact_rows."""
-    frames = []
-    for column, table, key in FOREIGN_KEYS:
-        used = fact.groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("fact_rows"))
-        known = dims[table].select(F.col(key).alias("_k")).distinct()
-        missing = used.join(known, "_k", "left_anti")
-        frames.append(missing.select(F.lit(column).alias("key_column"),
-                                     F.col("_k").cast("string").alias("key_value"), "fact_rows"))
-    return _union(frames)
+    """Fact key values with no equal dimension key: key_column, key_value, fact_rows.
+
+    One pass over the fact table: each row yields its six (column, value)
+    pairs, which are counted map-side, so the shuffle carries one row per
+    distinct key and task instead of the fact table six times over. The
+    anti join then meets the dimensions' keys, which are few.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(column).alias("key_column"),
+                 F.col(column).cast("string").alias("key_value"))
+        for column, _, _ in FOREIGN_KEYS]))
+    used = (fact.select(pairs.alias("_p")).select("_p.*")
+                .groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("fact_rows")))
+    known = _union([dims[table].select(F.lit(column).alias("key_column"),
+                                       F.col(key).cast("string").alias("key_value"))
+                    for column, table, key in FOREIGN_KEYS]).distinct()
+    return used.join(known, ["key_column", "key_value"], "left_anti") \
+        .select("key_column", "key_value", "fact_rows")
 
 
 def length_violations(tables: dict[str, DataFrame]) -> DataFrame:

@@ -169,6 +169,25 @@ class Warehouse:
                 writer = writer.partitionBy("source_month")
             writer.parquet(self.path(table))
 
+    def register_views(self) -> list[str]:
+        """Expose the seven tables to Spark SQL as temporary views under their names.
+
+        Views read the Parquet folders directly, so a filter on source_month
+        in a query prunes month partitions at the scan.
+        """
+        for table in TABLE_ORDER:
+            self.read(table).createOrReplaceTempView(table)
+        return list(TABLE_ORDER)
+
+    def query(self, sql: str, args: dict | None = None) -> DataFrame:
+        """Run Spark SQL over the warehouse tables (names ignore case).
+
+        Values go in as named parameter markers (`:name`) bound from `args`,
+        never pasted into the text, so a zone name cannot change the query.
+        """
+        self.register_views()
+        return self.spark.sql(sql, args=args or None)
+
     def table_counts(self) -> DataFrame:
         """table_name and row_count of the seven tables."""
         frames = [self.read(t).agg(F.count(F.lit(1)).alias("row_count"))

@@ -16,8 +16,8 @@ Each table holds, per target, the median (percentile_approx, a mergeable
 sketch aggregated map-side), the mean and the row count. A configuration
 names the statistic, the levels tried in order and the support a level
 needs (`min_rows`). The configuration of each target is chosen on the last
-year of the training rows, with tables fitted on the years before it; the
-tables are then refitted on all training rows. The pooled route mean is one
+three years of the training rows, each scored with tables fitted on the
+years before it; the tables are then refitted on all training rows. The pooled route mean is one
 of the candidates, so validation falls back to it when medians do not help.
 All tables are bounded by zone pairs x hours and saved as Parquet.
 """
@@ -48,6 +48,8 @@ CANDIDATES = [("mean", ["pair", "all"], 1)] + [
                    ["pickup", "all"])
     for m in (1, 3, 10, 30)]
 ACCURACY = 10_000
+# Calendar years, counted back from the last training month, that validate candidates.
+VALIDATION_YEARS = 3
 
 
 def fact_features(fact: DataFrame) -> DataFrame:
@@ -102,26 +104,38 @@ def candidate_prediction(target: str, stat: str, levels: list[str], min_rows: in
                                F.col(f"{lv}__{target}_{stat}")) for lv in levels])
 
 
-def choose_configuration(train: DataFrame) -> dict[str, tuple]:
-    """Per target, the candidate with the least absolute error on the last training year."""
+def choose_configuration(train: DataFrame, folds: int = VALIDATION_YEARS) -> dict[str, tuple]:
+    """Per target, the candidate with the least absolute error over yearly folds.
+
+    Fold k validates on the k-th last calendar year of the training rows
+    with tables fitted on the years before it, so no row is ever scored by
+    tables that saw it or later trips. Errors are summed over all folds,
+    which keeps one small year from deciding alone.
+    """
     last = train.agg(F.max("source_month").alias("m")).first()["m"]
     if last is None:
         return {t: CANDIDATES[1] for t in TARGETS}
-    cut = F.lit(last.replace(month=1, day=1))
-    fit_rows = train.where(F.col("source_month") < cut)
-    valid = train.where(F.col("source_month") >= cut)
-    if fit_rows.limit(1).count() == 0:
+    totals = {t: [0.0] * len(CANDIDATES) for t in TARGETS}
+    scored_any = False
+    month = F.col("source_month")
+    for k in range(folds):
+        start = last.replace(year=last.year - k, month=1, day=1)
+        end = start.replace(year=start.year + 1)
+        fit_rows = train.where(month < F.lit(start))
+        valid = train.where((month >= F.lit(start)) & (month < F.lit(end)))
+        if fit_rows.limit(1).count() == 0:
+            break
+        errors = with_levels(valid, level_tables(fit_rows)).agg(*[
+            F.sum(F.abs(F.col(t) - candidate_prediction(t, *c))).alias(f"{t}__{i}")
+            for t in TARGETS for i, c in enumerate(CANDIDATES)]).first()
+        for t in TARGETS:
+            for i in range(len(CANDIDATES)):
+                totals[t][i] += errors[f"{t}__{i}"] or 0.0
+        scored_any = True
+    if not scored_any:
         return {t: CANDIDATES[1] for t in TARGETS}
-    scored = with_levels(valid, level_tables(fit_rows))
-    errors = scored.agg(*[
-        F.avg(F.abs(F.col(t) - candidate_prediction(t, *c))).alias(f"{t}__{i}")
-        for t in TARGETS for i, c in enumerate(CANDIDATES)]).first()
-    chosen = {}
-    for t in TARGETS:
-        scores = [(errors[f"{t}__{i}"], i) for i in range(len(CANDIDATES))
-                  if errors[f"{t}__{i}"] is not None]
-        chosen[t] = CANDIDATES[min(scores)[1]] if scores else CANDIDATES[1]
-    return chosen
+    return {t: CANDIDATES[min(range(len(CANDIDATES)), key=lambda i: (totals[t][i], i))]
+            for t in TARGETS}
 
 
 def fit(train: DataFrame, model_path: str) -> None:

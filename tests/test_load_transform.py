@@ -143,3 +143,20 @@ def test_fact_rounding(spark):
     assert float(rows[2]["trip_duration_minutes"]) == 0.016667
     assert rows[4]["fare_amount"] is None
     assert not math.isnan(float(rows[4]["total_amount"]))
+
+
+def test_audit_counts_records_of_a_file_that_names_no_month(spark, tmp_path):
+    from tests.helpers import write_trips
+    from tripstar.plans.star_build import StarFromFiles
+    from tripstar.plans.warehouse import load_audit
+    good = [trip(k, "2022-03") for k in range(1, 5)]
+    # made-up file name that names no month
+    bad = [dict(trip(k, "2022-03"), source_file="green_tripdata_misc.parquet") for k in range(5, 10)]
+    path = write_trips(spark, good + bad, str(tmp_path / "trips"))
+    rows = {r["source_month"]: r for r in load_audit(StarFromFiles(spark, path, None)).collect()}
+    assert rows[None]["raw_rows"] == 5
+    assert rows[None]["sampled_rows"] == 3 == rows[None]["dropped_outside_month"]
+    assert rows[None]["fact_rows"] == 0
+    march = rows[dt.date(2022, 3, 1)]
+    assert (march["raw_rows"], march["sampled_rows"], march["fact_rows"]) == (4, 2, 2)
+    assert sum(r["raw_rows"] for r in rows.values()) == 9

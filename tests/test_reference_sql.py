@@ -10,7 +10,7 @@ from tests.compare import first_difference, rows_of_spark, rows_of_sql, same_mul
 from tripstar import jobs
 from tripstar.plans import star_sql
 
-TABLES = ["green_trips", "zone_lookup"]
+TABLES = ["green_trips", "zone_lookup", "zone_shapes", "trip_requests"]
 
 CASES = [
     ("month_row_counts", star_sql.MONTH_ROW_COUNTS_SQL, 0),
@@ -33,6 +33,19 @@ CASES = [
     ("route_history_stats", star_sql.ROUTE_HISTORY_STATS_SQL, 0),
     ("top_routes_by_trips", star_sql.TOP_ROUTES_BY_TRIPS_SQL, 5),
     ("route_estimate_matrix", star_sql.ROUTE_ESTIMATE_MATRIX_SQL, 0),
+    ("route_estimate", star_sql.ROUTE_ESTIMATE_SQL, 0),
+    ("trips_on_route", star_sql.TRIPS_ON_ROUTE_SQL, 0),
+    ("code_conformance_report", star_sql.CODE_CONFORMANCE_REPORT_SQL, 0),
+    ("repeated_raw_trips", star_sql.REPEATED_RAW_TRIPS_SQL, 0),
+    ("missing_source_months", star_sql.MISSING_SOURCE_MONTHS_SQL, 0),
+    ("load_audit_by_month", star_sql.LOAD_AUDIT_BY_MONTH_SQL, 0),
+    ("key_violations", star_sql.KEY_VIOLATIONS_SQL, 0),
+    ("orphan_keys", star_sql.ORPHAN_KEYS_SQL, 0),
+    ("length_violations", star_sql.LENGTH_VIOLATIONS_SQL, 0),
+    ("load_gate_checks", star_sql.LOAD_GATE_CHECKS_SQL, 0),
+    ("denormalized_trip_view", star_sql.DENORMALIZED_TRIP_VIEW_SQL, 0),
+    ("zone_ids_by_name", star_sql.ZONE_IDS_BY_NAME_SQL, 0),
+    ("request_pickup_hours", star_sql.REQUEST_PICKUP_HOURS_SQL, 0),
 ]
 
 

@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what the load transform and reports return.
+"""Reference SQL (DuckDB dialect) stating what the load transform, checks and reports return.
 
 Each constant is a self-contained query over tables registered under their
-own names (green_trips, zone_lookup). It is written the direct way (a full
+own names (green_trips, zone_lookup, zone_shapes, trip_requests). It is written the direct way (a full
 window per month, joins without pre-aggregation) and serves as an
 independent statement of the results in tests; the Spark jobs compute the
 same rows with plans built for scale.
@@ -209,3 +209,176 @@ SELECT l.location_id, l.pickup_location_id, l.dropoff_location_id,
 FROM location_dim l LEFT JOIN route_stats s
   ON s.zone_a = least(l.pickup_location_id, l.dropoff_location_id)
  AND s.zone_b = greatest(l.pickup_location_id, l.dropoff_location_id)"""
+
+
+def _values(rows) -> str:
+    """SQL VALUES rows of (code, label) pairs."""
+    return ", ".join(f"({code}, " + ("NULL" if label is None else "'" + label.replace("'", "''") + "'")
+                     + ")" for code, label in rows)
+
+
+def _code_dims_cte() -> str:
+    from tripstar.codes import CODE_DIMENSIONS
+    return ", ".join(f"{table} AS (SELECT * FROM (VALUES {_values(rows)}) AS t({key}, {label}))"
+                     for table, key, label, rows in CODE_DIMENSIONS)
+
+
+STAR_CTE = TRIP_FACT_CTE + ", " + LOCATION_DIM_CTE + ", " + _code_dims_cte()
+
+ROUTE_ESTIMATE_SQL = "WITH " + ROUTES_CTE + """
+SELECT 74 AS zone_a, 75 AS zone_b, count(*) AS trips,
+       CAST(sum(trip_duration_minutes) AS DOUBLE) / nullif(count(trip_duration_minutes), 0) AS avg_duration_minutes,
+       CAST(sum(total_amount) AS DOUBLE) / nullif(count(total_amount), 0) AS avg_price
+FROM routes WHERE zone_a = 74 AND zone_b = 75"""
+
+TRIPS_ON_ROUTE_SQL = "WITH " + TRIP_FACT_CTE + """
+SELECT * FROM fact WHERE location_id IN ('74-75', '75-74')"""
+
+CODE_CONFORMANCE_REPORT_SQL = "WITH " + CLEAN_TRIPS_CTE + """, kept AS (
+  SELECT * FROM flagged WHERE reason IS NULL
+)
+SELECT code_column, raw_value, conformed, count(*) AS trips FROM (
+  SELECT 'VendorID' AS code_column, CAST(VendorID AS DOUBLE) AS raw_value,
+         CASE WHEN VendorID IN (1, 2) THEN CAST(VendorID AS INT) ELSE 99 END AS conformed FROM kept
+  UNION ALL
+  SELECT 'RatecodeID', CAST(RatecodeID AS DOUBLE),
+         CASE WHEN RatecodeID IN (1, 2, 3, 4, 5, 6) THEN CAST(RatecodeID AS INT) ELSE 99 END FROM kept
+  UNION ALL
+  SELECT 'payment_type', CAST(payment_type AS DOUBLE),
+         CASE WHEN payment_type IN (1, 2, 3, 4, 5, 6) THEN CAST(payment_type AS INT) ELSE 99 END FROM kept
+  UNION ALL
+  SELECT 'trip_type', CAST(trip_type AS DOUBLE),
+         CASE WHEN trip_type IN (1, 2) THEN CAST(trip_type AS INT) ELSE 99 END FROM kept
+) GROUP BY ALL"""
+
+
+def _repeated_raw_trips_sql() -> str:
+    from tripstar.schemas import RAW_TRIP_COLUMNS
+    content = ", ".join(c for c in RAW_TRIP_COLUMNS if c != "row_key")
+    return f"""
+SELECT min(row_key) AS first_row_key, source_file, count(*) AS records,
+       count(DISTINCT row_key) AS row_keys
+FROM green_trips GROUP BY {content} HAVING count(*) > 1"""
+
+
+REPEATED_RAW_TRIPS_SQL = _repeated_raw_trips_sql()
+
+MISSING_SOURCE_MONTHS_SQL = "WITH " + SAMPLED_TRIPS_CTE + """
+SELECT CAST(m AS DATE) AS missing_month
+FROM generate_series(DATE '2014-11-01', DATE '2024-02-01', INTERVAL 1 MONTH) AS g(m)
+WHERE CAST(m AS DATE) NOT IN (SELECT source_month FROM raw WHERE source_month IS NOT NULL)"""
+
+LOAD_AUDIT_BY_MONTH_SQL = "WITH " + TRIP_FACT_CTE + """, counts AS (
+  SELECT source_month, count(*) AS raw_rows FROM raw GROUP BY source_month
+), audit AS (
+  SELECT source_month, count(*) AS sampled_rows,
+         count(*) FILTER (WHERE reason = 'negative_amount') AS dropped_negative,
+         count(*) FILTER (WHERE reason = 'outside_file_month') AS dropped_outside_month,
+         count(*) FILTER (WHERE reason IS NULL) AS fact_rows,
+         CAST(sum(TRY_CAST(CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END
+                           AS DECIMAL(18,4))) FILTER (WHERE reason IS NULL) AS DECIMAL(28,4))
+           AS fact_total_amount
+  FROM flagged GROUP BY source_month
+), dates AS (
+  SELECT source_month, count(*) AS datetime_rows FROM datetime_dim GROUP BY source_month
+)
+SELECT c.source_month, c.raw_rows, coalesce(a.sampled_rows, 0), coalesce(a.dropped_negative, 0),
+       coalesce(a.dropped_outside_month, 0), coalesce(a.fact_rows, 0),
+       coalesce(d.datetime_rows, 0), a.fact_total_amount
+FROM counts c LEFT JOIN audit a ON c.source_month IS NOT DISTINCT FROM a.source_month
+LEFT JOIN dates d ON c.source_month IS NOT DISTINCT FROM d.source_month"""
+
+_KEY_VIOLATIONS = """
+dim_keys AS (
+  SELECT 'location_dim' AS table_name, CAST(location_id AS VARCHAR) AS key_value FROM location_dim
+  UNION ALL SELECT 'datetime_dim', datetime_id FROM datetime_dim
+  UNION ALL SELECT 'vendor_dim', CAST(vendor_id AS VARCHAR) FROM vendor_dim
+  UNION ALL SELECT 'ratecode_dim', CAST(ratecode_id AS VARCHAR) FROM ratecode_dim
+  UNION ALL SELECT 'payment_dim', CAST(payment_type AS VARCHAR) FROM payment_dim
+  UNION ALL SELECT 'trip_dim', CAST(trip_type AS VARCHAR) FROM trip_dim
+), key_violations AS (
+  SELECT table_name, key_value, count(*) AS occurrences FROM dim_keys
+  GROUP BY table_name, key_value HAVING count(*) > 1 OR key_value IS NULL
+)"""
+
+_ORPHAN_KEYS = """
+orphan_keys AS (
+  SELECT 'datetime_id' AS key_column, datetime_id AS key_value, count(*) AS fact_rows FROM fact
+  WHERE datetime_id IS NULL OR datetime_id NOT IN (SELECT datetime_id FROM datetime_dim WHERE datetime_id IS NOT NULL)
+  GROUP BY 2
+  UNION ALL
+  SELECT 'location_id', location_id, count(*) FROM fact
+  WHERE location_id IS NULL OR location_id NOT IN (SELECT location_id FROM location_dim WHERE location_id IS NOT NULL)
+  GROUP BY 2
+  UNION ALL
+  SELECT 'vendor_id', CAST(vendor_id AS VARCHAR), count(*) FROM fact
+  WHERE vendor_id IS NULL OR vendor_id NOT IN (SELECT vendor_id FROM vendor_dim WHERE vendor_id IS NOT NULL)
+  GROUP BY 2
+  UNION ALL
+  SELECT 'payment_type', CAST(payment_type AS VARCHAR), count(*) FROM fact
+  WHERE payment_type IS NULL OR payment_type NOT IN (SELECT payment_type FROM payment_dim WHERE payment_type IS NOT NULL)
+  GROUP BY 2
+  UNION ALL
+  SELECT 'ratecode_id', CAST(ratecode_id AS VARCHAR), count(*) FROM fact
+  WHERE ratecode_id IS NULL OR ratecode_id NOT IN (SELECT ratecode_id FROM ratecode_dim WHERE ratecode_id IS NOT NULL)
+  GROUP BY 2
+  UNION ALL
+  SELECT 'trip_type', CAST(trip_type AS VARCHAR), count(*) FROM fact
+  WHERE trip_type IS NULL OR trip_type NOT IN (SELECT trip_type FROM trip_dim WHERE trip_type IS NOT NULL)
+  GROUP BY 2
+)"""
+
+_LENGTH_VIOLATIONS = """
+length_violations AS (
+  SELECT table_name, column_name, value, length(value) AS chars, count(*) AS occurrences FROM (
+    SELECT 'location_dim' AS table_name, 'pickup_zone' AS column_name, pickup_zone AS value FROM location_dim
+    UNION ALL SELECT 'location_dim', 'pickup_borough', pickup_borough FROM location_dim
+    UNION ALL SELECT 'location_dim', 'dropoff_zone', dropoff_zone FROM location_dim
+    UNION ALL SELECT 'location_dim', 'dropoff_borough', dropoff_borough FROM location_dim
+    UNION ALL SELECT 'trip_fact', 'store_and_fwd_flag', store_and_fwd_flag FROM fact
+  ) WHERE length(value) > 255 GROUP BY table_name, column_name, value
+)"""
+
+KEY_VIOLATIONS_SQL = "WITH " + STAR_CTE + ", " + _KEY_VIOLATIONS + " SELECT * FROM key_violations"
+
+ORPHAN_KEYS_SQL = "WITH " + STAR_CTE + ", " + _ORPHAN_KEYS + " SELECT * FROM orphan_keys"
+
+LENGTH_VIOLATIONS_SQL = ("WITH " + STAR_CTE + ", " + _LENGTH_VIOLATIONS
+                         + " SELECT * FROM length_violations")
+
+LOAD_GATE_CHECKS_SQL = ("WITH " + STAR_CTE + ", " + _KEY_VIOLATIONS + ", " + _ORPHAN_KEYS + ", "
+                        + _LENGTH_VIOLATIONS + """, checks AS (
+  SELECT * FROM (VALUES ('key', 'location_dim'), ('key', 'datetime_dim'), ('key', 'vendor_dim'),
+                        ('key', 'ratecode_dim'), ('key', 'payment_dim'), ('key', 'trip_dim'),
+                        ('orphan', 'trip_fact'), ('length', 'location_dim'), ('length', 'trip_fact'))
+         AS t(check_name, table_name)
+), found AS (
+  SELECT 'key' AS check_name, table_name, sum(occurrences) AS v FROM key_violations GROUP BY 2
+  UNION ALL SELECT 'orphan', 'trip_fact', sum(fact_rows) FROM orphan_keys
+  UNION ALL SELECT 'length', table_name, sum(occurrences) FROM length_violations GROUP BY 2
+)
+SELECT c.check_name, c.table_name, CAST(coalesce(sum(f.v), 0) AS BIGINT) AS violations,
+       coalesce(sum(f.v), 0) = 0 AS passed
+FROM checks c LEFT JOIN found f USING (check_name, table_name) GROUP BY 1, 2""")
+
+DENORMALIZED_TRIP_VIEW_SQL = "WITH " + STAR_CTE + """
+SELECT f.*, d.* EXCLUDE (datetime_id, source_month), l.* EXCLUDE (location_id),
+       v.vendor_name, r.ratecode, p.payment_type_name, t.trip_type_name
+FROM fact f
+LEFT JOIN datetime_dim d ON f.datetime_id = d.datetime_id
+LEFT JOIN location_dim l ON f.location_id = l.location_id
+LEFT JOIN vendor_dim v ON f.vendor_id = v.vendor_id
+LEFT JOIN ratecode_dim r ON f.ratecode_id = r.ratecode_id
+LEFT JOIN payment_dim p ON f.payment_type = p.payment_type
+LEFT JOIN trip_dim t ON f.trip_type = t.trip_type"""
+
+ZONE_IDS_BY_NAME_SQL = """
+SELECT zone, TRY_CAST(arg_min(location_id, objectid) AS INTEGER) AS location_id, count(*) AS shapes
+FROM zone_shapes GROUP BY zone"""
+
+REQUEST_PICKUP_HOURS_SQL = """
+SELECT DISTINCT request_id, pickup_time,
+  CASE WHEN regexp_full_match(pickup_time, '([01][0-9]|2[0-3]):([0-5][0-9])(:[0-5][0-9](\\.[0-9]{1,6})?)?')
+       THEN CAST(substr(pickup_time, 1, 2) AS INT) + CAST(substr(pickup_time, 4, 2) AS INT) / 60.0 END
+    AS pickup_hours
+FROM trip_requests"""

@@ -131,7 +131,11 @@ def load_audit(star: StarFromFiles) -> DataFrame:
         F.sum(F.when(reason.isNull(), to_money("total_amount"))).cast(MONEY_SUM)
          .alias("fact_total_amount"))
     dates = star.datetime_dim.groupBy("source_month").agg(F.count(F.lit(1)).alias("datetime_rows"))
-    out = raw.join(sampled, "source_month", "left").join(dates, "source_month", "left")
+    # Null-safe joins: records of a file whose name gives no month are still counted.
+    out = raw
+    for part in (sampled, dates):
+        part = part.withColumnRenamed("source_month", "_m")
+        out = out.join(part, out["source_month"].eqNullSafe(part["_m"]), "left").drop("_m")
     zero = F.lit(0).cast("long")
     return out.select(
         "source_month", "raw_rows",

@@ -71,6 +71,18 @@ def test_grid_cells_do_not_change_the_answer(spark):
     assert fine == coarse and any(v is not None for v in fine.values())
 
 
+def test_a_shuffled_cell_join_gives_the_broadcast_answer(spark, monkeypatch):
+    rings = zone_rings_from(_shapes(spark, [
+        (1, "1", "A", [[[[0, 0], [9, 1], [5, 8], [0, 0]]]]),
+        (2, "2", "B", [[_square(3, 3, 12, 12)]])]))
+    pts = _points(spark, [(x * 0.7, y * 0.9) for x in range(18) for y in range(15)])
+    broadcast = {r["response_id"]: r["objectid"]
+                 for r in spatial.assign_zones(pts, rings, cell_size=2.0).collect()}
+    monkeypatch.setattr(spatial, "MAX_BROADCAST_EDGES", 0)
+    shuffled = spatial.assign_zones(pts, rings, cell_size=2.0)
+    assert {r["response_id"]: r["objectid"] for r in shuffled.collect()} == broadcast
+
+
 def test_shape_validation_counts_rings(spark):
     shape = [[_square(0, 0, 10, 10), _square(4, 4, 6, 6)], [_square(20, 20, 22, 22)]]
     got = spatial.zone_shape_validation(_shapes(spark, [(1, "1", "H", shape)])).collect()[0]

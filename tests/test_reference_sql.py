@@ -46,6 +46,7 @@ CASES = [
     ("denormalized_trip_view", star_sql.DENORMALIZED_TRIP_VIEW_SQL, 0),
     ("zone_ids_by_name", star_sql.ZONE_IDS_BY_NAME_SQL, 0),
     ("request_pickup_hours", star_sql.REQUEST_PICKUP_HOURS_SQL, 0),
+    ("pickup_hour_profile", star_sql.PICKUP_HOUR_PROFILE_SQL, 0),
 ]
 
 

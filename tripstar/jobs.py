@@ -203,6 +203,11 @@ def pickup_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pickup_zone_demand(star(spark, data_dir).fact)
 
 
+def pickup_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean duration and mean price per pickup weekday and hour."""
+    return reports.pickup_hour_profile(star(spark, data_dir).fact)
+
+
 def approx_distinct_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct directed routes travelled per month."""
     return reports.approx_distinct_routes_by_month(star(spark, data_dir).fact)

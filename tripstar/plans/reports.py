@@ -169,3 +169,19 @@ def approx_distinct_routes_by_month(fact: DataFrame, rsd: float | None = None) -
     return per_route.groupBy("source_month").agg(
         F.sum("n").cast("long").alias("trips"),
         F.count("location_id").alias("distinct_routes"))
+
+
+def pickup_hour_profile(fact: DataFrame) -> DataFrame:
+    """Trips, mean duration and mean price per pickup weekday (ISO, Monday 1) and hour.
+
+    Shows how the time of a request moves duration and price, the signal the
+    trip estimator's hour level uses. At most 7 x 24 groups, each aggregated
+    map-side first, so the shuffle stays tiny whatever the fact size.
+    """
+    pickup_date = F.to_date(F.substring("datetime_id", 1, 10), "yyyy-MM-dd")
+    hour = F.substring("pickup_time", 1, 2).try_cast("int")
+    return (fact.groupBy((F.weekday(pickup_date) + 1).alias("pickup_weekday"),
+                         hour.alias("pickup_hour"))
+                .agg(F.count(F.lit(1)).alias("trips"),
+                     _mean("trip_duration_minutes").alias("avg_duration_minutes"),
+                     _mean("total_amount").alias("avg_price")))

@@ -382,3 +382,10 @@ SELECT DISTINCT request_id, pickup_time,
        THEN CAST(substr(pickup_time, 1, 2) AS INT) + CAST(substr(pickup_time, 4, 2) AS INT) / 60.0 END
     AS pickup_hours
 FROM trip_requests"""
+
+PICKUP_HOUR_PROFILE_SQL = "WITH " + TRIP_FACT_CTE + """
+SELECT isodow(CAST(substr(datetime_id, 1, 10) AS DATE)) AS pickup_weekday,
+       TRY_CAST(substr(pickup_time, 1, 2) AS INT) AS pickup_hour, count(*) AS trips,
+       CAST(sum(trip_duration_minutes) AS DOUBLE) / nullif(count(trip_duration_minutes), 0) AS avg_duration_minutes,
+       CAST(sum(total_amount) AS DOUBLE) / nullif(count(total_amount), 0) AS avg_price
+FROM fact GROUP BY 1, 2"""

@@ -203,3 +203,33 @@ def test_sql_over_the_warehouse_matches_the_reports(spark, setup):
     assert float(by_name["avg_price"]) == pytest.approx(by_key["avg_price"])
     # A value holding SQL text stays a value: it matches no zone.
     assert wh.query(ROUTE_SQL, {"a": "a' OR '1'='1", "b": "b"}).first()["trips"] == 0
+
+
+def test_relational_copy_writes_dimensions_first_with_text_limits(spark, setup, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+    trips, zones = setup
+    wh = _warehouse(spark, trips, zones)
+    wh.backfill("2021-11", "2022-02")
+    calls, options = [], []
+    real_option = DataFrameWriter.option
+
+    def record_option(self, key, value):
+        options.append((key, value))
+        return real_option(self, key, value)
+
+    def record_jdbc(self, url, table, mode=None, properties=None):
+        calls.append((url, table, list(self._df.columns)))
+
+    # Stands in for a database: records what would be written, in order.
+    monkeypatch.setattr(DataFrameWriter, "option", record_option)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", record_jdbc)
+    order = wh.export_jdbc("jdbc:postgresql://db/warehouse", {"user": "u"}, connections=4)
+    assert [t for _, t, _ in calls] == order
+    columns = {t: cols for _, t, cols in calls}
+    assert len(columns["trip_fact"]) == 19 and len(columns["datetime_dim"]) == 7
+    assert not any("source_month" in cols for cols in columns.values())
+    assert order[-1] == "trip_fact" and set(order) == set(wh.register_views())
+    assert ("createTableColumnTypes", "pickup_zone VARCHAR(255), pickup_borough VARCHAR(255), "
+            "dropoff_zone VARCHAR(255), dropoff_borough VARCHAR(255)") in options
+    assert ("createTableColumnTypes", "store_and_fwd_flag VARCHAR(255)") in options
+    assert options.count(("numPartitions", 4)) == 7

@@ -201,6 +201,53 @@ class Warehouse:
             out = out.unionByName(f)
         return out
 
+    # ---- relational copy ----
+
+    def export_jdbc(self, url: str, properties: dict | None = None, mode: str = "append",
+                    connections: int | None = None) -> list[str]:
+        """Copy the seven tables into a relational database, dimensions before facts.
+
+        Create the tables with their primary and foreign keys first and keep
+        mode "append": the database then checks every row again, and the
+        dimensions are written before trip_fact so its foreign keys find their
+        rows. When the writer creates a table itself, the 255-character text
+        columns are declared VARCHAR(255). The month column exists only in the
+        Parquet layout and is not copied. Each table is written by parallel
+        tasks; `connections` caps how many write at once. Returns the tables
+        in write order.
+        """
+        order = [t for t in TABLE_ORDER if t != "trip_fact"] + ["trip_fact"]
+        for table in order:
+            df = self.read(table)
+            if "source_month" in df.columns:
+                df = df.drop("source_month")
+            writer = df.write.mode(mode)
+            limited = [c for t, c in quality.LENGTH_LIMITED if t == table]
+            if limited:
+                writer = writer.option("createTableColumnTypes", ", ".join(
+                    f"{c} VARCHAR({quality.MAX_TEXT_LENGTH})" for c in limited))
+            if connections:
+                writer = writer.option("numPartitions", connections)
+            writer.jdbc(url, table, properties=properties or {})
+        return order
+
+    def jdbc_row_counts(self, url: str, properties: dict | None = None) -> DataFrame:
+        """table_name and row_count of the seven tables as the database holds them.
+
+        Each count runs inside the database; only one row per table returns.
+        """
+        frames = []
+        for table in TABLE_ORDER:
+            reader = self.spark.read.format("jdbc").option("url", url).option(
+                "query", f"SELECT '{table}' AS table_name, COUNT(*) AS row_count FROM {table}")
+            for key, value in (properties or {}).items():
+                reader = reader.option(key, value)
+            frames.append(reader.load().select("table_name", F.col("row_count").cast("long")))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     # ---- static dimensions ----
 
     def write_static_dimensions(self, location_dim: DataFrame) -> DataFrame:

@@ -370,7 +370,7 @@ def load_increment(spark: SparkSession, data_dir: str, loaded_through="2019-06",
 
 
 def catch_up_increments(spark: SparkSession, data_dir: str, loaded_through="2023-06") -> DataFrame:
-    """Backfill through `loaded_through`, then load month by month up to the latest file."""
+    """Backfill through `loaded_through`, then load every later month up to the latest file."""
     wh = new_warehouse(spark, data_dir)
     wh.backfill(DEFAULT_START, loaded_through)
     return wh.catch_up()

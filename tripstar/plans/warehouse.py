@@ -373,18 +373,23 @@ class Warehouse:
         return self.load_summary(loaded)
 
     def catch_up(self, start="2015-01") -> DataFrame:
-        """Load one month per round after the load position until the latest file month."""
+        """Load every month after the load position up to the latest file month.
+
+        The result equals repeating the monthly increment, but the months go
+        through one load: one pruned scan, one gate and one write per table
+        instead of one of each per month. Each month still gets its own
+        partitions and commit marker, so a stopped catch-up resumes as a
+        backfill does.
+        """
         present = self.file_months()
         if not present:
             return self.load_summary([])
         row = self.read("datetime_dim").agg(
             F.max(first_of_month("pickup_year", "pickup_month")).alias("m")).first()
         current = next_month(row["m"]) if row["m"] else present[0]
-        loaded = []
-        while current <= present[-1]:
-            loaded += self.load_months(current, current)
-            current = next_month(current)
-        return self.load_summary(loaded)
+        if current > present[-1]:
+            return self.load_summary([])
+        return self.load_summary(self.load_months(current, present[-1]))
 
     def reload_month(self, month) -> DataFrame:
         """Replace one month's partitions from the current files; returns its fact rows."""

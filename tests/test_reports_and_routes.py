@@ -98,6 +98,20 @@ def test_key_and_orphan_checks_report_planted_violations(spark):
         [("location_id", "1-999", 1)]
 
 
+
+def test_orphan_check_counts_null_keys_and_every_key_column(spark):
+    fact = _fact(spark, [("2022-01-05-2022-01-05", "1-2", 1, 1, 1, 1),
+                         ("2022-01-05-2022-01-05", None, 1, 1, 1, 1),
+                         ("2022-01-05-2022-01-05", None, 42, 1, 1, 1),
+                         ("2022-01-06-2022-01-06", "1-2", 1, 1, 1, 1)])
+    dims = {"location_dim": spark.createDataFrame([("1-2",)], "location_id string"),
+            "datetime_dim": _dates(spark, ["2022-01-05-2022-01-05"]), **build_code_dims(spark)}
+    got = sorted((r["key_column"], r["key_value"] or "", r["fact_rows"])
+                 for r in quality.orphan_keys(fact, dims).collect())
+    assert got == [("datetime_id", "2022-01-06-2022-01-06", 1), ("location_id", "", 2),
+                   ("payment_type", "42", 1)]
+
+
 def test_length_check_counts_characters(spark):
     ok, bad = "é" * 255, "é" * 256
     loc = spark.createDataFrame([(ok, None, "x", "y"), (bad, None, "x", "y")],

@@ -160,3 +160,44 @@ def test_audit_counts_records_of_a_file_that_names_no_month(spark, tmp_path):
     march = rows[dt.date(2022, 3, 1)]
     assert (march["raw_rows"], march["sampled_rows"], march["fact_rows"]) == (4, 2, 2)
     assert sum(r["raw_rows"] for r in rows.values()) == 9
+
+
+def test_monthly_files_with_drifting_types_are_read_and_cleaned(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tripstar.operators.cleaning import clean_trips as clean
+    from tripstar.sources.trips import scan_trip_months
+
+    def month(m, codes, extra_columns):
+        pickup = dt.datetime(2020, m, 5, 8)
+        cols = dict(lpep_pickup_datetime=[pickup, pickup],
+                    lpep_dropoff_datetime=[pickup + dt.timedelta(minutes=30)] * 2,
+                    store_and_fwd_flag=["N", "Y"], PULocationID=pa.array([7, 8], pa.int64()),
+                    DOLocationID=[8, 7], trip_distance=[1.5, 2.0], fare_amount=[5.0, 6.0],
+                    extra=[0.0, 0.0], mta_tax=[0.5, 0.5], tip_amount=[1.0, 0.0],
+                    tolls_amount=[0.0, 0.0], improvement_surcharge=[0.3, 0.3],
+                    total_amount=[7.0, 6.8], **codes, **extra_columns)
+        pq.write_table(pa.table(cols), str(tmp_path / f"green_tripdata_2020-{m:02d}.parquet"))
+
+    # January stores codes as integers and has no congestion column.
+    month(1, dict(VendorID=pa.array([2, 1], pa.int64()), RatecodeID=pa.array([1, 5], pa.int64()),
+                  passenger_count=pa.array([1, 3], pa.int64()),
+                  payment_type=pa.array([1, 2], pa.int64()), trip_type=pa.array([1, 2], pa.int64())),
+          {})
+    # February stores them as doubles, one vendor code is fractional.
+    month(2, dict(VendorID=[2.0, 1.5], RatecodeID=[1.0, 5.0], passenger_count=[1.0, 3.0],
+                  payment_type=[1.0, 2.0], trip_type=[1.0, 2.0]),
+          dict(congestion_surcharge=[2.5, 0.0]))
+    raw = scan_trip_months(spark, str(tmp_path))
+    rows = sorted((r["source_file"], r["row_key"], r["VendorID"], r["RatecodeID"],
+                   r["passenger_count"], r["PULocationID"], r["congestion_surcharge"])
+                  for r in raw.collect())
+    assert rows == [
+        ("green_tripdata_2020-01.parquet", 0, 2, 1.0, 1.0, 7, None),
+        ("green_tripdata_2020-01.parquet", 1, 1, 5.0, 3.0, 8, None),
+        ("green_tripdata_2020-02.parquet", 0, 2, 1.0, 1.0, 7, 2.5),
+        ("green_tripdata_2020-02.parquet", 1, None, 5.0, 3.0, 8, 0.0),
+    ]
+    vendors = sorted((r["source_month"].month, r["row_key"], r["vendor_id"])
+                     for r in clean(raw).collect())
+    assert vendors == [(1, 0, 2), (1, 1, 1), (2, 0, 2), (2, 1, 99)]

@@ -57,18 +57,69 @@ def month_of_file(source_file) -> Column:
     return F.when(shaped, first_of_month(year, month))
 
 
+def _to_declared(c: Column, found: T.DataType, wanted: T.DataType) -> Column:
+    """A column of one file's type in the declared type, without inventing values.
+
+    A fractional value meant for an integer column becomes NULL rather than
+    being truncated, so a code of 1.5 stays invalid instead of turning into 1.
+    """
+    if found == wanted:
+        return c
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    if isinstance(wanted, integral) and isinstance(found, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return F.when(c == F.floor(c), c.try_cast(wanted))
+    return c.try_cast(wanted)
+
+
+def _file_records(spark: SparkSession, files: list[str], schema: T.StructType,
+                  body: list[T.StructField]) -> DataFrame:
+    """Records of files sharing one footer schema, cast to the declared columns."""
+    found = {f.name: f.dataType for f in schema.fields}
+    df = spark.read.parquet(*files)
+    return df.select(
+        F.col("_metadata.row_index").alias("row_key"),
+        F.col("_metadata.file_name").alias("source_file"),
+        *[(_to_declared(F.col(f.name), found[f.name], f.dataType) if f.name in found
+           else F.lit(None).cast(f.dataType)).alias(f.name) for f in body])
+
+
+def _read_monthly_files(spark: SparkSession, path: str) -> DataFrame:
+    """Records of a folder of monthly files, whatever types each file carries.
+
+    Monthly files written over years drift: a column is an integer in one
+    month and a double in the next, or is missing before some month. The
+    footer schema of each file is read (one file per month, so a bounded
+    number of footers). When every file already has the declared types, one
+    scan with the declared schema reads them all; otherwise files are grouped
+    by schema, each group is read with its own schema and cast, and the
+    groups are unioned by name.
+    """
+    body = [f for f in RAW_TRIP_SCHEMA.fields if f.name not in ("row_key", "source_file")]
+    declared = {f.name: f.dataType for f in body}
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for file in spark.read.parquet(path).inputFiles():
+        schema = spark.read.parquet(file).schema
+        groups.setdefault(schema.json(), (schema, []))[1].append(file)
+    uniform = all(declared.get(f.name, f.dataType) == f.dataType
+                  for schema, _ in groups.values() for f in schema.fields)
+    if uniform:
+        return spark.read.schema(T.StructType(body)).parquet(path).select(
+            F.col("_metadata.row_index").alias("row_key"),
+            F.col("_metadata.file_name").alias("source_file"),
+            *[f.name for f in body])
+    frames = [_file_records(spark, files, schema, body) for schema, files in groups.values()]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def _read_records(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
     """Raw records with the declared columns, and whether the layout is a table."""
     present = set(spark.read.parquet(path).columns)
     if "source_file" in present:
         return spark.read.schema(RAW_TRIP_SCHEMA).parquet(path), True
-    body = [f for f in RAW_TRIP_SCHEMA.fields if f.name not in ("row_key", "source_file")]
-    files = spark.read.schema(T.StructType(body)).parquet(path)
-    files = files.select(
-        F.col("_metadata.row_index").alias("row_key"),
-        F.col("_metadata.file_name").alias("source_file"),
-        *[f.name for f in body])
-    return files, False
+    return _read_monthly_files(spark, path), False
 
 
 def scan_trip_months(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,17 @@ TABLE_ORDER = ["trip_fact", "datetime_dim", "location_dim", "vendor_dim", "ratec
                "payment_dim", "trip_dim"]
 
 
+def _run_together(action, items: list) -> None:
+    """Run independent Spark actions from driver threads, so their jobs overlap.
+
+    Each item's action is one small job; the scheduler runs them side by
+    side instead of one after another. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        for future in [pool.submit(action, item) for item in items]:
+            future.result()
+
+
 class LoadRejected(RuntimeError):
     """A load failed its integrity checks; nothing was written."""
 
@@ -165,14 +177,18 @@ class Warehouse:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def create_star_schema(self) -> None:
-        """Declare the seven tables (empty, with their schemas) if absent."""
-        for table, schema in SCHEMAS.items():
-            empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode("ignore")
+        """Declare the seven tables (empty, with their schemas) if absent.
+
+        The seven small writes are independent jobs, submitted together.
+        """
+        def declare(table: str) -> None:
+            writer = self.spark.createDataFrame([], SCHEMAS[table]).write.mode("ignore")
             if table in PARTITIONED:
                 writer = writer.partitionBy("source_month")
             writer.parquet(self.path(table))
 
+        _run_together(declare, list(SCHEMAS))
+
     def register_views(self) -> list[str]:
         """Expose the seven tables to Spark SQL as temporary views under their names.
 
@@ -258,8 +274,8 @@ class Warehouse:
         lengths = quality.length_violations({"location_dim": location_dim}).count()
         if keys or lengths:
             raise LoadRejected(f"static dimensions: {keys} key and {lengths} length violations")
-        for table, df in dims.items():
-            df.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(self.path(table))
+        _run_together(lambda table: dims[table].select(*SCHEMAS[table].fieldNames())
+                      .write.mode("overwrite").parquet(self.path(table)), list(dims))
         return self.table_counts().where(F.col("table_name").isin(*dims.keys()))
 
     # ---- monthly loads ----

@@ -38,16 +38,19 @@ def sample_digest(key, seed: int = 42) -> Column:
 
 def exact_downsample(df: DataFrame, by: str = "source_month", key: str = "row_key",
                      seed: int = 42, drop_fraction: float = 0.5,
-                     max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+                     max_rows_per_task: int = MAX_ROWS_PER_TASK,
+                     largest: int | None = None) -> DataFrame:
     """Remove exactly floor(n * drop_fraction) rows of each `by` group, seeded.
 
     Rows sharing `key` must be identical copies (which copy survives then
     does not matter). Returns the kept rows with the input's columns.
+    `largest`, the size of the biggest group, is measured when not given.
     """
     if drop_fraction <= 0:
         return df
-    largest = (df.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
-                 .agg(F.max("n").alias("m")).first()["m"]) or 0
+    if largest is None:
+        largest = (df.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
+                     .agg(F.max("n").alias("m")).first()["m"]) or 0
     digits = 0
     while largest > max_rows_per_task * 16 ** digits and digits < 8:
         digits += 1

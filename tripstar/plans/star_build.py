@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.operators.cleaning import clean_trips, rejected_trips
-from tripstar.operators.sampling import exact_downsample
+from tripstar.operators.sampling import exact_downsample, month_row_counts
 from tripstar.operators.star import (build_code_dims, build_datetime_dim,
                                      build_location_dim, build_trip_fact)
 from tripstar.sources.trips import scan_trip_months
@@ -44,10 +44,17 @@ class StarFromFiles:
             raw = raw.where(F.col("source_month").isin(*self.months))
         return raw
 
+    @cached_property
+    def month_sizes(self) -> dict:
+        """Raw records per file month, measured once (one row per month)."""
+        return {r["source_month"]: r["raw_rows"]
+                for r in month_row_counts(self.raw).select("source_month", "raw_rows").collect()}
+
     @cached_property
     def sampled(self) -> DataFrame:
         return exact_downsample(self.raw, "source_month", "row_key",
-                                self.seed, self.drop_fraction)
+                                self.seed, self.drop_fraction,
+                                largest=max(self.month_sizes.values(), default=0))
 
     @cached_property
     def clean(self) -> DataFrame:

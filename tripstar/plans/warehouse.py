@@ -301,9 +301,7 @@ class Warehouse:
         the trip_fact write, as an interrupted load would.
         """
         batch = self._batch(start, end, months)
-        present = [r["source_month"] for r in
-                   month_row_counts(batch.raw).select("source_month").collect()
-                   if r["source_month"] is not None]
+        present = [m for m in batch.month_sizes if m is not None]
         if not present:
             return []
         fact = batch.fact.persist(StorageLevel.MEMORY_AND_DISK)

@@ -201,3 +201,24 @@ def test_monthly_files_with_drifting_types_are_read_and_cleaned(spark, tmp_path)
     vendors = sorted((r["source_month"].month, r["row_key"], r["vendor_id"])
                      for r in clean(raw).collect())
     assert vendors == [(1, 0, 2), (1, 1, 1), (2, 0, 2), (2, 1, 99)]
+
+
+def test_monthly_files_with_nanosecond_timestamps(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tripstar.sources.trips import scan_trip_months
+
+    pickup = dt.datetime(2021, 3, 14, 1, 59, 30, 123456)
+    cols = dict(VendorID=pa.array([2], pa.int32()),
+                lpep_pickup_datetime=pa.array([pickup], pa.timestamp("ns")),
+                lpep_dropoff_datetime=pa.array([pickup + dt.timedelta(minutes=20)], pa.timestamp("ns")),
+                PULocationID=pa.array([7], pa.int32()), DOLocationID=pa.array([8], pa.int32()),
+                total_amount=[9.5])
+    pq.write_table(pa.table(cols), str(tmp_path / "green_tripdata_2021-03.parquet"))
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    try:
+        rows = scan_trip_months(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.legacy.parquet.nanosAsLong")
+    assert [(r["lpep_pickup_datetime"], r["lpep_dropoff_datetime"], r["total_amount"]) for r in rows] \
+        == [(pickup, pickup + dt.timedelta(minutes=20), 9.5)]

@@ -65,6 +65,10 @@ def _to_declared(c: Column, found: T.DataType, wanted: T.DataType) -> Column:
     """
     if found == wanted:
         return c
+    if isinstance(wanted, T.TimestampNTZType) and isinstance(found, T.LongType):
+        # Nanosecond timestamps, read as long integers when the session sets
+        # spark.sql.legacy.parquet.nanosAsLong; kept to the microsecond.
+        return F.timestamp_micros(F.floor(c / F.lit(1000))).cast(wanted)
     integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
     if isinstance(wanted, integral) and isinstance(found, (T.FloatType, T.DoubleType, T.DecimalType)):
         return F.when(c == F.floor(c), c.try_cast(wanted))
@@ -92,7 +96,9 @@ def _read_monthly_files(spark: SparkSession, path: str) -> DataFrame:
     number of footers). When every file already has the declared types, one
     scan with the declared schema reads them all; otherwise files are grouped
     by schema, each group is read with its own schema and cast, and the
-    groups are unioned by name.
+    groups are unioned by name. Files with nanosecond timestamps need the
+    session setting spark.sql.legacy.parquet.nanosAsLong=true, under which
+    their timestamps are read as integers and converted here.
     """
     body = [f for f in RAW_TRIP_SCHEMA.fields if f.name not in ("row_key", "source_file")]
     declared = {f.name: f.dataType for f in body}

@@ -222,3 +222,18 @@ def test_monthly_files_with_nanosecond_timestamps(spark, tmp_path):
         spark.conf.unset("spark.sql.legacy.parquet.nanosAsLong")
     assert [(r["lpep_pickup_datetime"], r["lpep_dropoff_datetime"], r["total_amount"]) for r in rows] \
         == [(pickup, pickup + dt.timedelta(minutes=20), 9.5)]
+
+
+def test_repeated_records_match_across_signed_zero_nan_and_null(spark):
+    from tripstar.operators.quality import repeated_raw_trips
+    nan = float("nan")
+    rows = [trip(1, "2022-03", tip_amount=0.0, ehail_fee=nan, store_and_fwd_flag=None),
+            trip(2, "2022-03", tip_amount=-0.0, ehail_fee=nan, store_and_fwd_flag=None),
+            trip(2, "2022-03", tip_amount=-0.0, ehail_fee=nan, store_and_fwd_flag=None),
+            trip(3, "2022-03", tip_amount=0.5, ehail_fee=nan, store_and_fwd_flag=None),
+            trip(4, "2022-03", tip_amount=0.0, ehail_fee=nan, store_and_fwd_flag="N"),
+            trip(5, "2022-04"), trip(5, "2022-04"), trip(6, "2022-05")]
+    got = sorted((r["first_row_key"], r["records"], r["row_keys"])
+                 for r in repeated_raw_trips(raw_frame(spark, rows)).collect())
+    # 1 and 2 differ only by the sign of a zero tip: one group of 3 records, 2 row keys.
+    assert got == [(1, 3, 2), (5, 2, 1)]

@@ -233,3 +233,16 @@ def test_relational_copy_writes_dimensions_first_with_text_limits(spark, setup,
             "dropoff_zone VARCHAR(255), dropoff_borough VARCHAR(255)") in options
     assert ("createTableColumnTypes", "store_and_fwd_flag VARCHAR(255)") in options
     assert options.count(("numPartitions", 4)) == 7
+
+
+def test_a_month_filter_in_warehouse_sql_prunes_partitions(spark, setup, capsys):
+    trips, zones = setup
+    wh = _warehouse(spark, trips, zones)
+    wh.backfill("2021-11", "2022-02")
+    df = wh.query("SELECT COUNT(*) AS n FROM trip_fact WHERE source_month = :m",
+                  {"m": dt.date(2022, 1, 1)})
+    capsys.readouterr()
+    df.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(source_month" in plan and "2022-01-01" in plan
+    assert df.first()["n"] == wh.read("trip_fact").where(F.col("source_month") == dt.date(2022, 1, 1)).count()

@@ -166,6 +166,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.trips_path = trips_path
         self.zones_path = zones_path
+        # Raw records per month, as measured by this object's latest load of each month.
+        self._month_sizes: dict[dt.date, int] = {}
 
     # ---- tables ----
 
@@ -302,6 +304,7 @@ class Warehouse:
         """
         batch = self._batch(start, end, months)
         present = [m for m in batch.month_sizes if m is not None]
+        self._month_sizes.update({m: n for m, n in batch.month_sizes.items() if m is not None})
         if not present:
             return []
         fact = batch.fact.persist(StorageLevel.MEMORY_AND_DISK)
@@ -345,10 +348,17 @@ class Warehouse:
         """Per loaded month: raw, sampled, fact and date rows and the fact revenue."""
         if not months:
             return self.spark.createDataFrame([], self._summary_schema())
-        raw = StarFromFiles(self.spark, self.trips_path, None, min(months), max(months)).raw \
-            .where(F.col("source_month").isin(*months))
-        counts = month_row_counts(raw).select("source_month", "raw_rows",
-                                              F.col("rows_kept").alias("sampled_rows"))
+        if all(m in self._month_sizes for m in months):
+            # Measured by the load that just ran: no second scan of the files.
+            measured = self.spark.createDataFrame(
+                [(m, self._month_sizes[m]) for m in months], "source_month date, raw_rows long")
+            counts = measured.select("source_month", "raw_rows",
+                                     F.ceil(F.col("raw_rows") / 2).cast("long").alias("sampled_rows"))
+        else:
+            raw = StarFromFiles(self.spark, self.trips_path, None, min(months), max(months)).raw \
+                .where(F.col("source_month").isin(*months))
+            counts = month_row_counts(raw).select("source_month", "raw_rows",
+                                                  F.col("rows_kept").alias("sampled_rows"))
         facts = self.read("trip_fact").where(F.col("source_month").isin(*months)) \
             .groupBy("source_month").agg(F.count(F.lit(1)).alias("fact_rows"),
                                          F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"))

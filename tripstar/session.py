@@ -9,6 +9,7 @@ splits skewed ones.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,12 +40,16 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Warehouses made by whole-table jobs and stream checkpoints live under it,
-    so they survive the loss of any executor. Raises when the session has no
-    checkpoint directory: a machine-local fallback would break on a cluster.
+    so they survive the loss of any executor. A session on one machine that
+    has no checkpoint directory gets a temporary one; on a cluster that would
+    break, so there it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripstar-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")

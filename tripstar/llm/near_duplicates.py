@@ -61,8 +61,9 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def meeting_classes(spark: SparkSession, classes: DataFrame) -> DataFrame:
     """Edges (a, b) between classes that share one of their rarest shared sketch hashes.
 
-    classes has class_id, n_shingles and sketch. The edges of a hash all lead
-    to its first class, so there is one per class and hash.
+    classes has class_id, n_shingles and sketch. Every class of a hash meets the
+    first class of that hash; the first classes that one class meets are then
+    joined to the smallest of them, so that a dense group has few edges.
     """
     hashes = classes.select("class_id", F.explode("sketch").alias("hash"))
     common = stored(spark, hashes.groupBy("hash").agg(F.count("*").alias("classes")).where("classes > 1"), "shared-hashes")
@@ -76,7 +77,9 @@ def meeting_classes(spark: SparkSession, classes: DataFrame) -> DataFrame:
     rare = stored(spark, rare, "rare-hashes")
     firsts = stored(spark, rare.groupBy("hash").agg(F.min("class_id").alias("b"), F.count("*").alias("n"))
                     .where("n > 1").drop("n"), "first-classes")
-    return rare.join(firsts, "hash").where("class_id > b").select(F.col("class_id").alias("a"), "b").distinct()
+    met = rare.join(firsts, "hash").groupBy("class_id").agg(F.collect_set("b").alias("met"))  # few hashes, so few
+    return met.select(F.explode(F.array_union("met", F.array("class_id"))).alias("a"), F.array_min("met").alias("b")) \
+        .where("a > b").distinct()
 
 
 class CountTree:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm.tables import stored
+from tripstar.llm.tables import measured, stored
 from tripstar.llm.text import lower_ascii
 
 FIRST_DIGIT = 64     # bytes by which all documents are split
@@ -43,6 +43,7 @@ def mark_exact_copies(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
         .withColumn("_digit", _digit(text_col, 0, FIRST_DIGIT))
     first = ["_length", "_digit"]
     repeated = stored(spark, split.groupBy(first).count().where("count > 1").drop("count"), "radix-groups")
+    repeated = measured(repeated, row_bytes=FIRST_DIGIT + 40)  # while it is small, no text is shuffled
     alone = split.join(repeated, first, "left_anti").select(
         *columns, F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tripstar.session import fresh_folder
 
-#: Rows of a few numbers that are sent to every executor at most; beyond, both sides are shuffled.
-BROADCAST_ROWS = 1_000_000
+#: The most that a join sends to every executor; beyond, both sides are shuffled.
+BROADCAST_BYTES = 32 << 20
 
 
 def stored(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
@@ -21,9 +21,9 @@ def stored(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def measured(narrow: DataFrame) -> DataFrame:
-    """A stored table of narrow rows, marked for broadcast only if its counted rows are few."""
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+def measured(narrow: DataFrame, row_bytes: int = 64) -> DataFrame:
+    """A stored table, marked for broadcast only if its counted rows, of about `row_bytes` each, are few."""
+    return F.broadcast(narrow) if narrow.count() * row_bytes <= BROADCAST_BYTES else narrow
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:

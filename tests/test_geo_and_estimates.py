@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from tripstar.functions.dates import hours_since_midnight
 from tripstar.functions.text import normalize_address
 from tripstar.operators import spatial
-from tripstar.operators.geocoding import merge_geocode_cache, parse_geocode_responses
+from tripstar.operators.geocoding import GeocodeCache, merge_geocode_cache, parse_geocode_responses
 from tripstar.plans.estimates import estimate_status_summary, estimate_trips
-from tripstar.schemas import GEOCODE_RESPONSE_SCHEMA, ZONE_SHAPES_SCHEMA
+from tripstar.schemas import GEOCODE_RESPONSE_SCHEMA, TRIP_REQUEST_SCHEMA, ZONE_SHAPES_SCHEMA
+from tripstar.session import fresh_folder
 from tripstar.sources.zones import zone_rings_from
 
 
@@ -126,16 +127,33 @@ def test_cache_keeps_newest_usable_answer_in_any_batch_order(spark):
     rows_f = sorted(tuple(r) for r in forward.collect())
     assert rows_f == sorted(tuple(r) for r in backward.collect())
     assert {r[0]: r[1] for r in rows_f} == {"q": 2, "r": 6}
+    table = GeocodeCache(spark, fresh_folder(spark, "cache"))
+    for batch in (two, one, one):
+        table.merge(batch)
+    assert sorted(tuple(r) for r in table.read().collect()) == rows_f
 
 
 def test_address_normalisation_and_clock_hours(spark):
     df = spark.createDataFrame([("Central Park, New York", "22:47:11.250400"), ("a  b,", "06:34"),
-                                (None, "25:61"), ("x", ""), ("y", "7:05"), ("z", "06:34:5")],
+                                (None, "25:61"), ("x", ""), ("y", "7:05"), ("z", "06:34:5"), ("w", "10:30\n")],
                                "a string, t string")
     got = df.select(normalize_address("a").alias("q"), hours_since_midnight("t").alias("h")).collect()
     assert got[0]["q"] == "Central+Park+New+York" and abs(got[0]["h"] - 22.783333333) < 1e-6
     assert got[1]["q"] == "a++b" and abs(got[1]["h"] - (6 + 34 / 60)) < 1e-12
-    assert [r["h"] for r in got[2:]] == [None, None, None, None]
+    assert [r["h"] for r in got[2:]] == [None] * 5
+
+
+def test_zones_without_a_name_are_zones(spark):
+    import datetime as dt
+    t = dt.datetime(2024, 1, 1)
+    rings = zone_rings_from(_shapes(spark, [(1, "1", None, [[_square(0, 0, 4, 4)]]),
+                                            (2, "2", "East", [[_square(4, 0, 8, 4)]])]))
+    cache = merge_geocode_cache(None, parse_geocode_responses(
+        _responses(spark, [(1, "west", t, 200, _body(1, 1)), (2, "east", t, 200, _body(6, 1))])))
+    requests = spark.createDataFrame([(1, t, "west", "east", None, "10:30")], TRIP_REQUEST_SCHEMA)  # made up
+    stats = spark.createDataFrame([(1, 2, 12.5, 30.0)], "zone_a int, zone_b int, avg_duration_minutes double, avg_price double")
+    row = estimate_trips(requests, cache, rings, stats).first()
+    assert (row["status"], row["pickup_zone"], row["pickup_location_id"], row["avg_price"]) == ("ok", None, 1, 30.0)
 
 
 def test_estimates_give_one_row_per_request_with_a_status(spark):

@@ -12,7 +12,7 @@ from tests.helpers import raw_frame, trip
 from tripstar.operators.cleaning import clean_trips, code_conformance, rejected_trips
 from tripstar.operators.sampling import exact_downsample, sample_digest
 from tripstar.operators.star import build_datetime_dim, build_trip_fact
-from tripstar.sources.trips import month_of_file
+from tripstar.sources.trips import month_of_file, scan_trip_months
 
 
 def _with_month(df):
@@ -35,19 +35,40 @@ def test_sample_keeps_ceil_half_per_month_under_any_partitioning(spark, partitio
     assert sorted(r["count"] for r in kept) == [1, 3, 3]
 
 
-def test_bucketed_sample_equals_ranked_sample(spark):
+@pytest.mark.parametrize("digits", [1, 2, 3])
+def test_sample_equals_ordering_every_month(spark, digits):
     records = _months_of([37, 1, 64, 200])
     # made-up copies: a record delivered three times keeps one identity
     records += [dict(records[5]), dict(records[5]), dict(records[70])]
     raw = _with_month(raw_frame(spark, records))
-    ranked = sorted(r["row_key"] for r in exact_downsample(raw).collect())
-    bucketed = sorted(r["row_key"] for r in exact_downsample(raw, max_rows_per_task=3).collect())
-    assert ranked == bucketed
-    counts = exact_downsample(raw, max_rows_per_task=3).groupBy("source_month").count()
-    sizes = {r["source_month"].month: r["count"] for r in counts.collect()}
+    months = {}
+    for r in raw.select("source_month", "row_key", sample_digest("row_key").alias("d")).collect():
+        months.setdefault(r["source_month"], []).append((r["d"], r["row_key"]))
+    expected = sorted(k for keys in months.values() for _, k in sorted(keys)[len(keys) // 2:])
+    sampled = exact_downsample(raw, bucket_digits=digits)
+    assert sorted(r["row_key"] for r in sampled.collect()) == expected
+    sizes = {r["source_month"].month: r["count"] for r in sampled.groupBy("source_month").count().collect()}
     assert sizes == {1: 20, 2: 1, 3: 33, 4: 100}
 
 
+@pytest.mark.parametrize("copies", [2, 3, 5])
+def test_a_cut_among_copies_keeps_the_right_number(spark, copies):
+    records = _months_of([1]) * copies
+    assert exact_downsample(_with_month(raw_frame(spark, records))).count() == (copies + 1) // 2
+
+
+def test_sampling_shuffles_no_records(spark, capsys):
+    exact_downsample(_with_month(raw_frame(spark, _months_of([40])))).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_broken_file_outside_the_range_is_not_opened(spark, tmp_path):
+    raw = raw_frame(spark, _months_of([6])).drop("row_key", "source_file").toPandas().drop(columns=["ehail_fee"])
+    raw.to_parquet(tmp_path / "green_tripdata_2021-01.parquet", coerce_timestamps="us")
+    (tmp_path / "green_tripdata_2021-02.parquet").write_text("made-up damage")
+    assert scan_trip_months(spark, str(tmp_path), "2021-01", "2021-01").count() == 6
+
+
 def test_sample_drops_the_smallest_digests(spark):
     raw = _with_month(raw_frame(spark, _months_of([6])))
     kept = {r["row_key"] for r in exact_downsample(raw).collect()}

@@ -7,12 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import ZONE_SCHEMA, trip, write_trips
+from tests.helpers import ZONE_SCHEMA, raw_frame, trip, write_trips
 from tripstar.operators.star import build_location_dim
 from tripstar.plans.route_history import RouteHistory
 from tripstar.plans.star_build import StarFromFiles
 from tripstar.plans.warehouse import LoadRejected, Warehouse
 from tripstar.operators import routes
+from tripstar.schemas import TRIP_REQUEST_SCHEMA
 from tripstar.session import fresh_folder
 from tripstar.sources.zones import zone_lookup_from
 from tripstar.streaming import loads
@@ -149,7 +150,7 @@ def test_stream_restart_loads_only_new_files_and_survives_a_crash(spark, setup):
         [dt.date(2021, 11, 1), dt.date(2021, 12, 1)]
     _land(spark, trips, landing, MONTHS[2:])
 
-    def crash(months):
+    def crash(months, batch):
         wh.load_months(min(months), max(months), months, stop_after_fact=True)
         raise RuntimeError("stopped mid-write")
 
@@ -161,6 +162,79 @@ def test_stream_restart_loads_only_new_files_and_survives_a_crash(spark, setup):
         assert _table(wh, table) == _table(whole, table)
 
 
+def test_a_stopped_reload_is_loaded_whole_by_resume(spark, setup, tmp_path):
+    trips, zones = setup
+    wh = _warehouse(spark, trips, zones)
+    wh.backfill("2021-11", "2022-02")
+    corrected = [dict(r, lpep_dropoff_datetime=r["lpep_dropoff_datetime"] + dt.timedelta(days=1)) for r in _records()]
+    wh.trips_path = write_trips(spark, corrected, str(tmp_path / "corrected"))
+    wh.load_months("2022-01", "2022-01", stop_after_fact=True)
+    assert dt.date(2022, 1, 1) not in wh.committed_months()
+    wh.resume("2021-11", "2022-02")
+    january = F.col("source_month") == dt.date(2022, 1, 1)
+    expected = StarFromFiles(spark, wh.trips_path).datetime_dim.where(january)
+    got = wh.read("datetime_dim").where(january)
+    assert {r["datetime_id"] for r in got.collect()} == {r["datetime_id"] for r in expected.collect()}
+
+
+def test_a_repeated_stream_batch_skips_what_it_committed(spark, setup):
+    trips, zones = setup
+    landing, checkpoint = fresh_folder(spark, "landing"), fresh_folder(spark, "ckpt")
+    _land(spark, trips, landing, MONTHS)
+    wh = _warehouse(spark, landing, zones)
+
+    def stop_after_commit(months, batch):  # made-up stop between the commit and the stream's own checkpoint
+        wh.load_months(min(months), max(months), months, batch_name=batch)
+        raise RuntimeError("stopped after the commit")
+
+    with pytest.raises(Exception):
+        loads.stream_arriving_months(spark, landing, checkpoint, stop_after_commit)
+    assert loads.stream_increments(spark, landing, wh, checkpoint) == []
+    assert len(wh.committed_months()) == len(MONTHS)
+
+
+def test_monthly_files_without_a_file_column_are_streamed(spark, setup, tmp_path):
+    _, zones = setup
+    landing = tmp_path / "files"
+    landing.mkdir()
+    for month in MONTHS[:2]:
+        frame = raw_frame(spark, _records([month])[:9]).drop("row_key", "source_file", "ehail_fee").toPandas()
+        frame.to_parquet(landing / f"green_tripdata_{month}.parquet", coerce_timestamps="us")
+    wh, whole = (_warehouse(spark, str(landing), zones) for _ in range(2))
+    assert loads.stream_increments(spark, str(landing), wh, fresh_folder(spark, "ckpt")) == \
+        [dt.date(2021, 11, 1), dt.date(2021, 12, 1)]
+    whole.backfill("2021-11", "2021-12")
+    assert _table(wh, "trip_fact") == _table(whole, "trip_fact") != []
+
+
+def test_requests_are_answered_once_however_late(spark):
+    landing = fresh_folder(spark, "requests")
+    day = dt.datetime(2023, 5, 1, 12)
+    # made-up requests: 1 is logged again and 3 arrives months after its submission
+    for rows in [[(1, day), (2, day)], [(1, day), (3, day - dt.timedelta(days=90))]]:
+        spark.createDataFrame([(i, t, "a", "b", t.date(), "10:30") for i, t in rows], TRIP_REQUEST_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(landing)
+    zones = spark.createDataFrame([("a", True, True, "A", 1), ("b", True, True, "B", 2)],
+                                  "query string, has_point boolean, in_zone boolean, zone string, zone_id int")
+    stats = spark.createDataFrame([(1, 2, 9.0, 20.0)], "zone_a int, zone_b int, avg_duration_minutes double, avg_price double")
+    answers = loads.stream_request_answers(spark, landing, zones, stats, fresh_folder(spark, "answers"),
+                                           fresh_folder(spark, "ckpt"), files_per_batch=1)
+    assert sorted((r["request_id"], r["status"], r["avg_price"]) for r in answers.collect()) == \
+        [(i, "ok", 20.0) for i in (1, 2, 3)]
+
+
+def test_a_reload_replaces_the_months_quarantine(spark, setup, tmp_path):
+    trips, zones = setup
+    wh = _warehouse(spark, trips, zones)
+    first = wh.write_quarantine()
+    assert first.count() == StarFromFiles(spark, trips).rejected.count() > 0
+    clean = [dict(r, fare_amount=9.0) for r in _records()]
+    wh.trips_path = write_trips(spark, clean, str(tmp_path / "clean"))
+    wh.reload_month("2021-12")
+    left = wh.write_quarantine("2021-12", "2021-12")
+    assert left.where(F.col("source_month") == dt.date(2021, 12, 1)).count() == 0
+
+
 CUBE_BY_MONTH_SQL = """
 SELECT d.pickup_year AS trip_year, d.pickup_month AS trip_month,
        SUM(f.total_amount) AS total_transaction_amount

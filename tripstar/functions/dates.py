@@ -69,7 +69,7 @@ def first_of_month(year, month) -> Column:
 
 
 # A clock time: HH:MM, HH:MM:SS or HH:MM:SS.f with 1-6 fraction digits.
-CLOCK_TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:[0-5][0-9](\.[0-9]{1,6})?)?$"
+CLOCK_TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])(:[0-5][0-9](\.[0-9]{1,6})?)?\z"
 
 
 def hours_since_midnight(text) -> Column:

@@ -9,18 +9,20 @@ sub-folder per run.
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.operators import cleaning, quality, routes, sampling, spatial
-from tripstar.operators.geocoding import (geocode_addresses as _geocode_addresses,
+from tripstar.operators.geocoding import (GeocodeCache, geocode_addresses as _geocode_addresses,
                                           merge_geocode_cache, parse_geocode_responses as _parse,
                                           request_addresses)
 from tripstar.plans import estimates, model, reports
 from tripstar.plans.route_history import RouteHistory
 from tripstar.plans.star_build import StarFromFiles
-from tripstar.plans.warehouse import Warehouse, load_audit, missing_months, month_sequence
-from tripstar.session import fresh_folder
+from tripstar.plans.warehouse import Warehouse, load_audit, missing_months
+from tripstar.session import fresh_folder, scratch_root, stored
 from tripstar.sources import (read_geocode_responses, read_trip_requests, read_zone_shapes,
                               scan_trip_months as _scan_trip_months, scan_zone_lookup as _scan_zone_lookup,
                               zone_rings_from)
@@ -73,8 +75,8 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampled records that cleaning rejects, with the reason."""
-    return star(spark, data_dir).rejected
+    """Write the sampled records that cleaning rejects, with the reason, to a quarantine table."""
+    return Warehouse(spark, fresh_folder(spark, "warehouse"), table_path(data_dir, "green_trips")).write_quarantine()
 
 
 def code_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,9 +275,13 @@ def parse_geocode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parse(read_geocode_responses(spark, table_path(data_dir, "geocode_responses")))
 
 
-def refresh_geocode_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address cache after merging every saved answer."""
-    return _cache(spark, data_dir)
+def refresh_geocode_cache(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """The address cache table after merging every saved answer, in several batches."""
+    parsed = parse_geocode_responses(spark, data_dir)
+    cache = GeocodeCache(spark, fresh_folder(spark, "geocode-cache"))
+    for batch in range(batches):
+        cache.merge(parsed.where(F.pmod("response_id", F.lit(batches)) == batch))
+    return cache.read()
 
 
 def geocode_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,32 +391,43 @@ def reload_month(spark: SparkSession, data_dir: str, month="2019-03") -> DataFra
 
 
 def upsert_route_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge monthly route totals in shuffled batches, one batch twice; the final table."""
+    """Merge the route totals of every month in the files, one month at a time; the final table.
+
+    The facts are stored once by month, so each merge reads its month alone.
+    """
     s = star(spark, data_dir)
     history = RouteHistory(spark, fresh_folder(spark, "route-history"))
-    months = month_sequence(DEFAULT_START, DEFAULT_END)
-    batches = [months[1::3], months[2::3], months[0::3], months[1::3]]
-    for batch in batches:
-        history.merge(s.fact, batch)
+    facts = fresh_folder(spark, "facts")
+    s.fact.write.partitionBy("source_month").parquet(facts)
+    stored_fact = spark.read.schema(s.fact.schema).parquet(facts)
+    for month in sorted(m for m in s.month_sizes if m is not None):
+        history.merge(stored_fact, [month])
     return history.current()
 
 
 # ---- trip estimator ----
 
+def estimator_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the estimator learned from a data folder is kept."""
+    return f"{scratch_root(spark)}/estimator-{md5(data_dir.rstrip('/').encode()).hexdigest()}"
+
+
 def learn_trip_estimator(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Train the median-table estimator on months before 2023; MAE against the route mean."""
-    path = model_path or fresh_folder(spark, "estimator")
-    return model.learn_and_evaluate(spark, star(spark, data_dir).fact, path)
+    """Train the median-table estimator on months before 2023 and save it; MAE against the route mean."""
+    features = stored(spark, model.fact_features(star(spark, data_dir).fact), "trip-features")
+    return model.learn_and_evaluate(spark, features, model_path or estimator_path(spark, data_dir))
 
 
 def predict_trip_estimates(spark: SparkSession, data_dir: str,
                            model_path: str | None = None) -> DataFrame:
-    """Predicted duration and price for every request whose two zones are known."""
-    path = model_path
-    if path is None:
-        path = fresh_folder(spark, "estimator")
-        train, _ = model.split(star(spark, data_dir).fact)
-        model.fit(train, path)
+    """Predicted duration and price for every request whose two zones are known.
+
+    Uses the estimator saved for the data folder, which is learned first if there is none.
+    """
+    path = model_path or estimator_path(spark, data_dir)
+    if not model.is_saved(spark, path):
+        features = stored(spark, model.fact_features(star(spark, data_dir).fact), "trip-features")
+        model.fit(model.split(features)[0], path)
     known = estimate_trips(spark, data_dir).where(F.col("status").isin("ok", "no_history"))
     scored = model.predict(spark, model.request_features(known), path)
     return scored.select("request_id", "pickup_location_id", "dropoff_location_id",

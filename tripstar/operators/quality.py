@@ -114,36 +114,33 @@ def load_gate_checks(keys: DataFrame, orphans: DataFrame, lengths: DataFrame) ->
                          (v == 0).alias("passed"))
 
 
-def _hashable(df: DataFrame, column: str):
-    """A column as grouping compares it: -0.0 equals 0.0 and every NaN is one value."""
+def _written(df: DataFrame, column: str):
+    """A column as text that differs whenever grouping tells values apart.
+
+    -0.0 is written as 0.0, NaN in one way, and NULL unlike any value; the
+    length in front keeps neighbouring columns apart.
+    """
     c = F.col(column)
     if isinstance(df.schema[column].dataType, (T.FloatType, T.DoubleType)):
-        return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
-    return c
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    text = c.cast("string")
+    return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
 
 def repeated_raw_trips(raw: DataFrame) -> DataFrame:
     """Groups of raw records equal in every column but row_key, of more than one record.
 
-    A first pass shuffles only a 64-bit hash of each record's content (with
-    its count, aggregated map-side) to find hashes that occur more than once;
-    only records carrying such a hash go on to the exact grouping, so the
-    whole table is never shuffled with all its columns. Equal records always
-    share a hash, and the exact grouping removes hash collisions.
-
-    The exact grouping runs in two partial aggregations: first per exact
-    record (collapsing copies with the same row_key), then per content, so a
-    group of copies holding a large share of all rows never lands in one
-    task whole.
+    Records are compared by a 256-bit digest of their content, so the shuffle
+    carries the digest, the record number and the file name but no other
+    column. The grouping runs in two partial aggregations: first per record
+    number (collapsing copies), then per content, so a group of copies holding
+    a large share of all rows never lands in one task whole.
     """
     content = [c for c in raw.columns if c not in ("row_key", "source_month")]
-    digest = F.xxhash64(*[_hashable(raw, c) for c in content])
-    hashed = raw.withColumn("_h", digest)
-    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                      .where(F.col("_n") > 1).select("_h"))
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
-    per_key = candidates.groupBy(*content, "row_key").agg(F.count(F.lit(1)).alias("_copies"))
-    groups = per_key.groupBy(*content).agg(
+    digest = F.unhex(F.sha2(F.concat(*[_written(raw, c) for c in content]), 256))
+    per_key = raw.select(digest.alias("_digest"), "source_file", "row_key") \
+        .groupBy("_digest", "source_file", "row_key").agg(F.count(F.lit(1)).alias("_copies"))
+    groups = per_key.groupBy("_digest", "source_file").agg(
         F.min("row_key").alias("first_row_key"),
         F.sum("_copies").cast("long").alias("records"),
         F.count(F.lit(1)).alias("row_keys"))

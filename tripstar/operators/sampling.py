@@ -5,20 +5,18 @@ by the hex MD5 digest of '<seed>:<row_key>' and then by row_key, and the
 first floor(n * drop_fraction) are removed. The result does not depend on
 partitioning or input order, unlike `DataFrame.sample`.
 
-The plan depends on the size of the largest month, measured first with one
-small aggregate (one row per month):
-
-* when every month fits one task (at most `max_rows_per_task` records), a
-  window per month ranks the records: one shuffle, one sort per month;
-* otherwise a single month may hold a large share of all records and must
-  not be sorted in one task. Records are split into 16^d buckets by the
-  first d hex digits of their digest (d chosen so a bucket fits a task):
-  1. count records per (month, bucket): a partial aggregate, so the shuffle
-     carries at most months x buckets rows;
-  2. a running sum over that small table finds, per month, the one bucket
-     holding the cut and how many of its records still have to go;
-  3. records in lower buckets are dropped and those in higher buckets kept
-     by a narrow filter; only the records of the cut bucket are ranked.
+The place of the cut in each month is found first, from the month and
+row_key columns alone:
+
+1. records are counted per month and bucket, the first digits of their
+   digest (a partial aggregate, so few rows are shuffled);
+2. a running sum over those counts finds the bucket that holds the cut;
+3. only that bucket's keys are put in order to find the key at the cut.
+
+The cuts are one row per month. They are broadcast to the scan of the whole
+records, which is then a plain filter: no record is shuffled, whatever the
+size of its month. Only where the cut falls among copies of one record are
+those copies read again to keep the right number of them.
 """
 
 from __future__ import annotations
@@ -26,8 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A month up to this many records is ranked within one task.
-MAX_ROWS_PER_TASK = 2_000_000
+# Hex digits of the digest that name a bucket: 4,096 buckets per month.
+BUCKET_DIGITS = 3
 
 
 def sample_digest(key, seed: int = 42) -> Column:
@@ -36,69 +34,55 @@ def sample_digest(key, seed: int = 42) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
 
 
+def sample_cuts(df: DataFrame, by: str, key: str, seed: int, drop_fraction: float,
+                bucket_digits: int = BUCKET_DIGITS) -> DataFrame:
+    """Per `by` group that loses rows: the last key removed, its digest, and its copies that stay."""
+    digests = df.select(by, key, sample_digest(key, seed).alias("_digest")) \
+        .withColumn("_bucket", F.substring("_digest", 1, bucket_digits))
+    counts = digests.groupBy(by, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    falls_here = (F.col("_before") < F.col("_drop")) & (F.col("_drop") <= F.col("_before") + F.col("_rows"))
+    buckets = (counts
+               .withColumn("_before", F.coalesce(F.sum("_rows").over(before.orderBy("_bucket")), F.lit(0)))
+               .withColumn("_drop", F.floor(F.sum("_rows").over(Window.partitionBy(by)) * F.lit(drop_fraction)))
+               .where(falls_here)
+               .select(F.col(by).alias("_by"), F.col("_bucket").alias("_cut_bucket"),
+                       (F.col("_drop") - F.col("_before")).alias("_drop")))
+    keys = digests.join(F.broadcast(buckets), F.col(by).eqNullSafe(F.col("_by"))
+                        & (F.col("_bucket") == F.col("_cut_bucket"))) \
+        .groupBy("_by", "_digest", key).agg(F.count(F.lit(1)).alias("_rows"), F.first("_drop").alias("_drop"))
+    order = Window.partitionBy("_by").rowsBetween(Window.unboundedPreceding, -1).orderBy("_digest", key)
+    return (keys.withColumn("_before", F.coalesce(F.sum("_rows").over(order), F.lit(0)))
+                .where(falls_here)
+                .select("_by", F.col("_digest").alias("_cut_digest"), F.col(key).alias("_cut_key"),
+                        (F.col("_before") + F.col("_rows") - F.col("_drop")).alias("_stay")))
+
+
 def exact_downsample(df: DataFrame, by: str = "source_month", key: str = "row_key",
                      seed: int = 42, drop_fraction: float = 0.5,
-                     max_rows_per_task: int = MAX_ROWS_PER_TASK,
-                     largest: int | None = None) -> DataFrame:
+                     bucket_digits: int = BUCKET_DIGITS) -> DataFrame:
     """Remove exactly floor(n * drop_fraction) rows of each `by` group, seeded.
 
-    Rows sharing `key` must be identical copies (which copy survives then
-    does not matter). Returns the kept rows with the input's columns.
-    `largest`, the size of the biggest group, is measured when not given.
+    `key` is never NULL, and rows sharing it must be identical copies (which
+    copy survives then does not matter). Returns the kept rows with the
+    input's columns.
     """
     if drop_fraction <= 0:
         return df
-    if largest is None:
-        largest = (df.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
-                     .agg(F.max("n").alias("m")).first()["m"]) or 0
-    digits = 0
-    while largest > max_rows_per_task * 16 ** digits and digits < 8:
-        digits += 1
-    if digits == 0:
-        return _ranked_downsample(df, by, key, seed, drop_fraction)
-    return _bucketed_downsample(df, by, key, seed, drop_fraction, digits)
-
-
-def _ranked_downsample(df: DataFrame, by: str, key: str, seed: int,
-                       drop_fraction: float) -> DataFrame:
-    """One window per group: rank by (digest, key) and keep ranks above the cut."""
-    group = Window.partitionBy(by)
-    ranked = (df.withColumn("_rank", F.row_number().over(
-                  group.orderBy(sample_digest(key, seed), key)))
-                .withColumn("_n", F.count(F.lit(1)).over(group)))
-    return ranked.where(F.col("_rank") > F.floor(F.col("_n") * F.lit(drop_fraction))) \
-        .select(*df.columns)
-
-
-def _bucketed_downsample(df: DataFrame, by: str, key: str, seed: int,
-                         drop_fraction: float, digits: int) -> DataFrame:
-    """Find each group's cut in a small bucket table; rank only the cut bucket."""
-    cols = df.columns
-    tagged = (df.withColumn("_digest", sample_digest(key, seed))
-                .withColumn("_bucket", F.conv(F.substring("_digest", 1, digits),
-                                              16, 10).cast("long")))
-
-    counts = tagged.groupBy(by, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.partitionBy(by).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(by)
-    cuts = (counts
-            .withColumn("_before", F.coalesce(F.sum("_cnt").over(running), F.lit(0)))
-            .withColumn("_drop", F.floor(F.sum("_cnt").over(whole) * F.lit(drop_fraction)))
-            .where((F.col("_before") < F.col("_drop"))
-                   & (F.col("_drop") <= F.col("_before") + F.col("_cnt")))
-            .select(F.col(by).alias("_cut_by"), F.col("_bucket").alias("_cut_bucket"),
-                    (F.col("_drop") - F.col("_before")).alias("_cut_need")))
-
-    # One row per group: adaptive execution broadcasts it once measured small.
-    joined = tagged.join(cuts, tagged[by].eqNullSafe(cuts["_cut_by"]), "left")
-    above = joined.where(F.col("_cut_bucket").isNull()
-                         | (F.col("_bucket") > F.col("_cut_bucket")))
-    at_cut = joined.where(F.col("_bucket") == F.col("_cut_bucket"))
-    ranked = at_cut.withColumn("_rank", F.row_number().over(
-        Window.partitionBy(by).orderBy("_digest", key)))
-    kept_at_cut = ranked.where(F.col("_rank") > F.col("_cut_need"))
-    return above.select(*cols).unionByName(kept_at_cut.select(*cols))
+    found = sample_cuts(df, by, key, seed, drop_fraction, bucket_digits)
+    rows = found.collect()  # one per group
+    cuts = F.broadcast(df.sparkSession.createDataFrame(rows, found.schema))
+    digest = sample_digest(key, seed)
+    above = (digest > F.col("_cut_digest")) | ((digest == F.col("_cut_digest")) & (F.col(key) > F.col("_cut_key")))
+    kept = df.join(cuts, F.col(by).eqNullSafe(F.col("_by")), "left") \
+        .where(F.col("_cut_key").isNull() | above).select(*df.columns)
+    split = [r["_cut_key"] for r in rows if r["_stay"] > 0]
+    if not split:
+        return kept
+    copies = df.where(F.col(key).isin(split)) \
+        .join(cuts, F.col(by).eqNullSafe(F.col("_by")) & (F.col(key) == F.col("_cut_key"))) \
+        .withColumn("_copy", F.row_number().over(Window.partitionBy(by).orderBy(key)))
+    return kept.unionByName(copies.where(F.col("_copy") <= F.col("_stay")).select(*df.columns))
 
 
 def month_row_counts(raw: DataFrame, by: str = "source_month") -> DataFrame:

@@ -19,8 +19,8 @@ from tripstar.schemas import DATETIME_DIM_COLUMNS, LOCATION_DIM_COLUMNS, TRIP_FA
 MONEY_COLUMNS = ["total_amount", "extra", "mta_tax", "improvement_surcharge",
                  "tip_amount", "tolls_amount", "fare_amount", "trip_distance"]
 
-# The route dimension holds N x N rows; refuse lookups that would make it explode.
-MAX_ZONES = 20_000
+# Zone lookups up to this many rows are sent to every task that pairs them.
+MAX_BROADCAST_ZONES = 20_000
 
 
 def build_trip_fact(clean: DataFrame) -> DataFrame:
@@ -76,15 +76,14 @@ def zone_roles(zones: DataFrame, role: str) -> DataFrame:
 def build_location_dim(zones: DataFrame, zone_count: int | None = None) -> DataFrame:
     """Every ordered pair of lookup zones, travelled or not, with names and boroughs.
 
-    The zone lookup is a reference table of a few hundred rows; its size is
-    checked before one copy is broadcast to pair with the other.
+    The zone lookup is a reference table of a few hundred rows, of which one
+    copy is broadcast to pair with the other. A lookup counted larger than
+    MAX_BROADCAST_ZONES is paired partition by partition instead.
     """
     n = zones.count() if zone_count is None else zone_count
-    if n > MAX_ZONES:
-        raise ValueError(f"zone lookup has {n} rows; the route dimension would hold {n * n}")
     pickup = zone_roles(zones, "pickup")
     dropoff = zone_roles(zones, "dropoff")
-    pairs = pickup.crossJoin(F.broadcast(dropoff))
+    pairs = pickup.crossJoin(F.broadcast(dropoff) if n <= MAX_BROADCAST_ZONES else dropoff)
     return pairs.withColumn(
         "location_id", route_key("pickup_location_id", "dropoff_location_id")
     ).select(*LOCATION_DIM_COLUMNS)

@@ -171,19 +171,29 @@ def route_mean_baseline(train: DataFrame, rows: DataFrame) -> DataFrame:
     return out
 
 
-def split(fact: DataFrame, eval_from: str = "2023-01-01",
+def is_saved(spark: SparkSession, model_path: str) -> bool:
+    """Whether a whole model lies at the path; its configuration is written last."""
+    try:
+        return not spark.read.parquet(f"{model_path}/configuration").isEmpty()
+    except AnalysisException:
+        return False
+
+
+def split(features: DataFrame, eval_from: str = "2023-01-01",
           eval_until: str = "2024-01-01") -> tuple[DataFrame, DataFrame]:
     """Training rows before eval_from and evaluation rows in [eval_from, eval_until)."""
-    feats = fact_features(fact)
     month = F.col("source_month")
-    return (feats.where(month < F.lit(eval_from).cast("date")),
-            feats.where((month >= F.lit(eval_from).cast("date"))
+    return (features.where(month < F.lit(eval_from).cast("date")),
+            features.where((month >= F.lit(eval_from).cast("date"))
                         & (month < F.lit(eval_until).cast("date"))))
 
 
-def learn_and_evaluate(spark: SparkSession, fact: DataFrame, model_path: str) -> DataFrame:
-    """Train on months before 2023, save the model, and compare MAE with the route mean on 2023."""
-    train, held_out = split(fact)
+def learn_and_evaluate(spark: SparkSession, features: DataFrame, model_path: str) -> DataFrame:
+    """Train on months before 2023, save the model, and compare MAE with the route mean on 2023.
+
+    features come from `fact_features` and are read many times: pass a stored table.
+    """
+    train, held_out = split(features)
     fit(train, model_path)
     scored = route_mean_baseline(train, predict(spark, held_out, model_path))
     rows = []

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tripstar.operators.routes import route_totals
 from tripstar.plans.warehouse import write_month_partitions
 from tripstar.schemas import DURATION_SUM, MONEY_SUM
+from tripstar.session import stored
 
 MONTHLY_TOTALS_SCHEMA = T.StructType([
     T.StructField("zone_a", T.IntegerType()),
@@ -40,7 +41,8 @@ class RouteHistory:
 
     def merge(self, fact: DataFrame, months: list[dt.date]) -> None:
         """Replace the contribution of `months` with the totals of their fact rows."""
-        totals = route_totals(fact.where(F.col("source_month").isin(*months)), ["source_month"])
+        totals = stored(self.spark, route_totals(fact.where(F.col("source_month").isin(*months)),
+                                                 ["source_month"]), "route-totals")
         present = {r["source_month"] for r in totals.select("source_month").distinct().collect()}
         write_month_partitions(totals.select(*MONTHLY_TOTALS_SCHEMA.fieldNames()), self.path,
                                MONTHLY_TOTALS_SCHEMA, sorted(set(months) - present))

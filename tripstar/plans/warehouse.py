@@ -10,20 +10,19 @@ file stream calls them:
 1. the months are read, sampled and cleaned in one plan (no per-month loop);
 2. all integrity checks run on the batch before anything is written, and a
    violation aborts the load with nothing written;
-3. trip_fact is written first, replacing exactly the batch's month
-   partitions (dynamic partition overwrite), then datetime_dim, whose month
-   partition is the month's commit marker.
+3. the months are marked as open, trip_fact and then datetime_dim are
+   written, replacing exactly the batch's month partitions (dynamic partition
+   overwrite), and the months are marked as committed.
 
 A month with records but no surviving trips gets empty partitions, so it is
 replaced and counts as committed. Reruns therefore replace, never append,
-and a run stopped between the two writes leaves months without a marker,
-which a resumed run reloads whole.
+and a run stopped between the writes, a reload as well as a first load,
+leaves months marked as open, which a resumed run loads whole.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -41,9 +40,15 @@ from tripstar.schemas import (DATETIME_DIM_COLUMNS, DATETIME_DIM_SCHEMA, LOAD_SU
                               LOAD_SUMMARY_SCHEMA,
                               LOCATION_DIM_SCHEMA, MONEY_SUM, TRIP_FACT_COLUMNS,
                               TRIP_FACT_SCHEMA)
+from tripstar.session import stored
 from tripstar.sources.trips import month_start
 
 PARTITIONED = {"trip_fact": TRIP_FACT_SCHEMA, "datetime_dim": DATETIME_DIM_SCHEMA}
+COMMITS_SCHEMA = T.StructType([
+    T.StructField("committed", T.BooleanType()),
+    T.StructField("batch", T.StringType()),  # the stream batch that loaded the month, if any
+    T.StructField("source_month", T.DateType()),
+])
 TABLE_ORDER = ["trip_fact", "datetime_dim", "location_dim", "vendor_dim", "ratecode_dim",
                "payment_dim", "trip_dim"]
 
@@ -181,15 +186,18 @@ class Warehouse:
     def create_star_schema(self) -> None:
         """Declare the seven tables (empty, with their schemas) if absent.
 
-        The seven small writes are independent jobs, submitted together.
+        The small writes, with that of the loads' commit marks, are independent
+        jobs, submitted together.
         """
+        schemas = {**SCHEMAS, "load_commits": COMMITS_SCHEMA}
+
         def declare(table: str) -> None:
-            writer = self.spark.createDataFrame([], SCHEMAS[table]).write.mode("ignore")
-            if table in PARTITIONED:
+            writer = self.spark.createDataFrame([], schemas[table]).write.mode("ignore")
+            if table in PARTITIONED or table == "load_commits":
                 writer = writer.partitionBy("source_month")
             writer.parquet(self.path(table))
 
-        _run_together(declare, list(SCHEMAS))
+        _run_together(declare, list(schemas))
 
     def register_views(self) -> list[str]:
         """Expose the seven tables to Spark SQL as temporary views under their names.
@@ -282,21 +290,25 @@ class Warehouse:
 
     # ---- monthly loads ----
 
-    def committed_months(self) -> set[dt.date]:
-        """Months whose datetime_dim partition (the commit marker) exists."""
-        months = set()
-        for f in self.read("datetime_dim").inputFiles():
-            m = re.search(r"source_month=(\d{4})-(\d{2})-\d{2}", f)
-            if m:
-                months.add(dt.date(int(m.group(1)), int(m.group(2)), 1))
-        return months
+    def _mark(self, months: list[dt.date], committed: bool, batch: str | None = None) -> None:
+        """Replace the commit marks of the months."""
+        self.spark.createDataFrame([(committed, batch, m) for m in months], COMMITS_SCHEMA).coalesce(1) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("source_month").parquet(self.path("load_commits"))
+
+    def committed_months(self, batch: str | None = None) -> set[dt.date]:
+        """Months whose latest load was finished, or only those that this stream batch loaded."""
+        marks = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.path("load_commits")).where("committed")
+        if batch is not None:
+            marks = marks.where(F.col("batch") == batch)
+        return {r["source_month"] for r in marks.collect()}
 
     def _batch(self, start, end, months: list[dt.date] | None = None) -> StarFromFiles:
         return StarFromFiles(self.spark, self.trips_path, self.zones_path, start, end,
                              months=months)
 
     def load_months(self, start, end, months: list[dt.date] | None = None,
-                    stop_after_fact: bool = False) -> list[dt.date]:
+                    stop_after_fact: bool = False, batch_name: str | None = None) -> list[dt.date]:
         """Load the months of [start, end] (or the listed ones) that have records.
 
         Returns the months loaded. With stop_after_fact the run stops after
@@ -313,10 +325,12 @@ class Warehouse:
             self._gate(fact, dates)
             loaded = {r["source_month"] for r in dates.select("source_month").distinct().collect()}
             empty = sorted(set(present) - loaded)
+            self._mark(present, False)
             self._write_months("trip_fact", fact, empty)
             if stop_after_fact:
                 return sorted(present)
             self._write_months("datetime_dim", dates, empty)
+            self._mark(present, True, batch_name)
         finally:
             fact.unpersist()
             dates.unpersist()
@@ -397,35 +411,42 @@ class Warehouse:
         return self.load_summary(loaded)
 
     def catch_up(self, start="2015-01") -> DataFrame:
-        """Load every month after the load position up to the latest file month.
+        """Load every month after the latest committed one up to the latest file month.
 
-        The result equals repeating the monthly increment, but the months go
-        through one load: one pruned scan, one gate and one write per table
-        instead of one of each per month. Each month still gets its own
-        partitions and commit marker, so a stopped catch-up resumes as a
-        backfill does.
+        Each round loads and commits one month, in order, as the monthly
+        increment does, so a stopped run has lost one month's work at most. A
+        month without surviving trips is committed too and not loaded again.
         """
-        present = self.file_months()
-        if not present:
-            return self.load_summary([])
-        row = self.read("datetime_dim").agg(
-            F.max(first_of_month("pickup_year", "pickup_month")).alias("m")).first()
-        current = next_month(row["m"]) if row["m"] else present[0]
-        if current > present[-1]:
-            return self.load_summary([])
-        return self.load_summary(self.load_months(current, present[-1]))
+        done = max(self.committed_months(), default=None)
+        todo = [m for m in self.file_months() if done is None or m > done]
+        for month in todo:
+            self.load_months(month, month)
+        return self.load_summary(todo)
+
+    def write_quarantine(self, start=None, end=None) -> DataFrame:
+        """Replace the months' sampled records that cleaning rejects; the quarantine table."""
+        batch = self._batch(start, end)
+        rejected = stored(self.spark, batch.rejected, "rejected")
+        found = {r["source_month"] for r in rejected.select("source_month").distinct().collect()}
+        months = {month_start(start)} if start is not None and start == end else set()
+        months |= {m for m in batch.month_sizes if m is not None}
+        write_month_partitions(rejected, self.path("quarantine"), rejected.schema, sorted(months - found))
+        return self.spark.read.schema(rejected.schema).parquet(self.path("quarantine"))
 
     def reload_month(self, month) -> DataFrame:
         """Replace one month's partitions from the current files; returns its fact rows."""
         m = month_start(month)
         loaded = self.load_months(m, m)
         if not loaded:
+            self._mark([m], False)
             self._write_months("trip_fact", self.read("trip_fact").limit(0), [m])
             self._write_months("datetime_dim", self.read("datetime_dim").limit(0), [m])
+            self._mark([m], True)
+        self.write_quarantine(m, m)
         return self.read("trip_fact").where(F.col("source_month") == F.lit(m))
 
     def resume(self, start, end) -> DataFrame:
-        """Finish an interrupted backfill: reload months of the range without a marker."""
+        """Finish an interrupted backfill: load the months of the range that are not committed."""
         wanted = [m for m in self.file_months()
                   if month_start(start) <= m <= month_start(end)]
         done = self.committed_months()

@@ -87,8 +87,12 @@ def _file_records(spark: SparkSession, files: list[str], schema: T.StructType,
            else F.lit(None).cast(f.dataType)).alias(f.name) for f in body])
 
 
-def _read_monthly_files(spark: SparkSession, path: str) -> DataFrame:
-    """Records of a folder of monthly files, whatever types each file carries.
+def _name(file: str) -> str:
+    return file.rsplit("/", 1)[-1]
+
+
+def _read_monthly_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Records of monthly files, whatever types each file carries.
 
     Monthly files written over years drift: a column is an integer in one
     month and a double in the next, or is missing before some month. The
@@ -100,16 +104,18 @@ def _read_monthly_files(spark: SparkSession, path: str) -> DataFrame:
     session setting spark.sql.legacy.parquet.nanosAsLong=true, under which
     their timestamps are read as integers and converted here.
     """
+    if not files:
+        return spark.createDataFrame([], RAW_TRIP_SCHEMA)
     body = [f for f in RAW_TRIP_SCHEMA.fields if f.name not in ("row_key", "source_file")]
     declared = {f.name: f.dataType for f in body}
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for file in spark.read.parquet(path).inputFiles():
+    for file in files:
         schema = spark.read.parquet(file).schema
         groups.setdefault(schema.json(), (schema, []))[1].append(file)
     uniform = all(declared.get(f.name, f.dataType) == f.dataType
                   for schema, _ in groups.values() for f in schema.fields)
     if uniform:
-        return spark.read.schema(T.StructType(body)).parquet(path).select(
+        return spark.read.schema(T.StructType(body)).parquet(*files).select(
             F.col("_metadata.row_index").alias("row_key"),
             F.col("_metadata.file_name").alias("source_file"),
             *[f.name for f in body])
@@ -120,12 +126,18 @@ def _read_monthly_files(spark: SparkSession, path: str) -> DataFrame:
     return out
 
 
-def _read_records(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
-    """Raw records with the declared columns, and whether the layout is a table."""
-    present = set(spark.read.parquet(path).columns)
-    if "source_file" in present:
-        return spark.read.schema(RAW_TRIP_SCHEMA).parquet(path), True
-    return _read_monthly_files(spark, path), False
+def _read_records(spark: SparkSession, path: str, first: str | None, last: str | None) -> DataFrame:
+    """Raw records with the declared columns.
+
+    A folder of monthly files is told by their names, and files outside
+    [first, last] are not opened; anything else is one table.
+    """
+    files = spark.read.format("binaryFile").load(path).inputFiles()
+    monthly = [f for f in files if _name(f).startswith(FILE_PREFIX) and _name(f).endswith(FILE_SUFFIX)]
+    if not monthly:
+        return spark.read.schema(RAW_TRIP_SCHEMA).parquet(path)
+    return _read_monthly_files(spark, sorted(
+        f for f in monthly if (first is None or _name(f) >= first) and (last is None or _name(f) <= last)))
 
 
 def scan_trip_months(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
@@ -134,15 +146,14 @@ def scan_trip_months(spark: SparkSession, path: str, start=None, end=None) -> Da
     Adds `source_month` (first day of the file's month). Either bound may be
     None for an open range. Records of months outside the range are absent.
     """
-    records, is_table = _read_records(spark, path)
-    if start is not None or end is not None:
-        lo = file_name_of(month_start(start)) if start is not None else None
-        hi = file_name_of(month_start(end)) if end is not None else None
-        # Names sort in month order, so this range prunes row groups at the scan.
-        if lo is not None:
-            records = records.where(F.col("source_file") >= F.lit(lo))
-        if hi is not None:
-            records = records.where(F.col("source_file") <= F.lit(hi))
+    lo = file_name_of(month_start(start)) if start is not None else None
+    hi = file_name_of(month_start(end)) if end is not None else None
+    records = _read_records(spark, path, lo, hi)
+    # Names sort in month order, so this range prunes row groups at the scan.
+    if lo is not None:
+        records = records.where(F.col("source_file") >= F.lit(lo))
+    if hi is not None:
+        records = records.where(F.col("source_file") <= F.lit(hi))
     records = records.withColumn("source_month", month_of_file("source_file"))
     if start is not None:
         records = records.where(F.col("source_month") >= F.lit(month_start(start)))

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm.tables import measured, stored
+from tripstar.llm.tables import measured
 from tripstar.llm.text import lower_ascii
+from tripstar.session import stored
 
 FIRST_DIGIT = 64     # bytes by which all documents are split
 DIGIT_GROWTH = 16    # each further digit is so many times longer, so long texts take few rounds

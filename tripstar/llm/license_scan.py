@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstar.llm.tables import measured, stored
+from tripstar.llm.tables import measured
 from tripstar.llm.text import WordHashes, alnum_words, gram_hashes, lists_of, small_batches
+from tripstar.session import stored
 
 GRAM = 2
 SHIFT = 4          # diagonals of one notice are at most so far from the next

@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm.tables import connected_components, measured, stored
+from tripstar.llm.tables import connected_components, measured
 from tripstar.llm.text import WordHashes, gram_hashes, lists_of, small_batches, spaced_words
+from tripstar.session import stored
 
 SHINGLE = 5
 SKETCH = 64          # smallest hashes kept of a set

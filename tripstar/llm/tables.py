@@ -1,26 +1,16 @@
-"""Stored intermediate tables, joins that measure a side first, and connected components."""
+"""Joins that measure a side first, and connected components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.session import fresh_folder
+from tripstar.session import stored
 
 #: The most that a join sends to every executor; beyond, both sides are shuffled.
 BROADCAST_BYTES = 32 << 20
 
 
-def stored(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
-    """The rows written to a new folder of the shared checkpoint storage and read back.
-
-    Cuts the lineage: a lost executor costs only the reading of its files.
-    """
-    path = fresh_folder(spark, kind)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def measured(narrow: DataFrame, row_bytes: int = 64) -> DataFrame:
     """A stored table, marked for broadcast only if its counted rows, of about `row_bytes` each, are few."""
     return F.broadcast(narrow) if narrow.count() * row_bytes <= BROADCAST_BYTES else narrow

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstar.llm.tables import measured, stored
+from tripstar.llm.tables import measured
 from tripstar.llm.text import small_batches
+from tripstar.session import stored
 
 ARCHIVE_BYTES = 8 << 20  # after so many bytes a new archive begins
 VERSION_1 = b"URL IP-address Archive-date Content-type Archive-length"

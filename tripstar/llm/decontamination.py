@@ -120,7 +120,11 @@ def contaminated() -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of docs of which benchmark passages make up less than a twentieth."""
+    """The rows of docs of which benchmark passages make up less than a twentieth.
+
+    Columns of docs named n_words, hit_spans or hit_items are left out.
+    """
+    docs = docs.drop("n_words", "hit_spans", "hit_items")
     return find_passages(docs, benchmark, text_col).where(~contaminated()).select(*docs.columns)
 
 
@@ -137,12 +141,18 @@ def without_spans(text: str | None, spans: list) -> str | None:
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """Every row of docs with the benchmark passages removed from its text."""
+    """Every row of docs with the benchmark passages removed from its text.
+
+    Columns of docs named n_words, hit_spans or hit_items are left out.
+    """
+    docs = docs.drop("n_words", "hit_spans", "hit_items")
+    names = docs.columns
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text_col):
             texts = [without_spans(t, s) for t, s in
                      zip(batch.column(text_col).to_pylist(), batch.column("hit_spans").to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == text_col else batch.column(c)
-                                              for c in docs.columns], docs.columns)
+                                              for c in names], names)
 
     return find_passages(docs, benchmark, text_col).mapInArrow(cut, docs.schema)

@@ -37,6 +37,8 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
 #: Elements that end where the next of the same kind begins.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 CONTENT_ROOTS = ("article", "main")
+#: Elements that can hold a region of several blocks.
+CONTAINERS = frozenset("article main section div td center body html".split())
 SIGMA = 1.5  # lines over which the ratio is smoothed
 
 
@@ -53,7 +55,7 @@ class _Lines(HTMLParser):
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, tuple((tag, k) for tag, k, _ in self.open if tag not in INLINE), self.tags))
+            self.lines.append((text, tuple((tag, k) for tag, k, _ in self.open if tag in CONTAINERS), self.tags))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -134,7 +136,7 @@ def content_lines(html: str | None) -> list[str]:
     roots = {e for e, n in votes.items() if e[0] in CONTENT_ROOTS}
     if roots:
         return [text for text, around, _ in lines if not roots.isdisjoint(around)]
-    # Otherwise the innermost element that holds nearly all of the dense text is the region.
+    # Otherwise the innermost container of nearly all of the dense text is the region.
     region = max((e for e, n in votes.items() if n >= 0.9 * total), key=lambda e: e[1], default=None)
     return [text for (text, around, _), content in zip(lines, dense) if (region in around if region else content)]
 

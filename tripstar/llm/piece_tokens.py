@@ -26,7 +26,7 @@ from tripstar.llm.text import lists_of, small_batches
 
 SPACE = "▁"  # stands for a space inside pieces
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-_MAX_CACHED = 1_000_000  # about 250 MB
+_MAX_CACHED = 200_000  # about 50 MB
 _MAX_CACHED_CHARS = 64
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))

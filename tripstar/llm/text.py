@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Bytes of UTF-8 text to a lower-cased letter, a digit or a byte of a non-ASCII character; all others to a space.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
-_MAX_CACHED_WORDS = 500_000
+_MAX_CACHED_WORDS = 300_000
 
 
 def lower_ascii(text: Column) -> Column:
@@ -70,7 +70,7 @@ def lists_of(arrays: list[np.ndarray], dtype) -> pa.LargeListArray | pa.ListArra
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str,
-                  most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+                  most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose text column stays near `most_bytes`, so long texts fit in memory."""
     for batch in batches:
         parts = max(1, -(-batch.column(column).nbytes // most_bytes))

@@ -23,7 +23,7 @@ from tripstar.llm.text import WordHashes, alnum_words, gram_hashes, small_batche
 WINDOW = 13
 #: Characters of benchmark text whose windows are broadcast at once; more text is scanned in several blocks.
 BLOCK_CHARS = 8_000_000
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 

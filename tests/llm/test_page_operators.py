@@ -24,9 +24,9 @@ def test_the_article_stays_whole_and_alone():
     assert content_lines(PAGE.format(open="<div>", close="</div>")) == LINES
 
 
-def test_pages_without_text(spark):
-    pages = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, "<p>", "a"), (4, "plain", "a")], "page_id long, html string, text string")
-    assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {1: "", 2: "", 3: "", 4: "plain"}
+def test_pages_without_text_and_blocks_apart(spark):
+    pages = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, "<p>", "a"), (4, "plain", "a"), (5, "<p>a<p>b", "a")], "page_id long, html string, text string")
+    assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {1: "", 2: "", 3: "", 4: "plain", 5: "a\n\nb"}
 
 
 def test_the_longest_address_rule_wins(spark):

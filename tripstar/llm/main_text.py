@@ -142,7 +142,7 @@ def content_lines(html: str | None) -> list[str]:
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
-    """Every row of pages with its main text, blocks joined by line feeds, in place of the html.
+    """Every row of pages with its main text, blocks joined by an empty line, in place of the html.
 
     NULL, empty and text-free pages give empty text. Broken markup is read as
     far as it goes. Other columns pass through; one named like the new column
@@ -153,7 +153,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, html_col):
-            texts = ["\n".join(content_lines(html)) for html in batch.column(html_col).to_pylist()]
+            texts = ["\n\n".join(content_lines(html)) for html in batch.column(html_col).to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(texts, pa.string())],
                                              schema.names)
 

@@ -47,6 +47,9 @@ CASES = [
     ("zone_ids_by_name", star_sql.ZONE_IDS_BY_NAME_SQL, 0),
     ("request_pickup_hours", star_sql.REQUEST_PICKUP_HOURS_SQL, 0),
     ("pickup_hour_profile", star_sql.PICKUP_HOUR_PROFILE_SQL, 0),
+    ("zone_fleet_balance", star_sql.ZONE_FLEET_BALANCE_SQL, 0),
+    ("route_hour_history", star_sql.ROUTE_HOUR_HISTORY_SQL, 0),
+    ("estimate_accuracy_by_month", star_sql.ESTIMATE_ACCURACY_BY_MONTH_SQL, 0),
 ]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tripstar.operators.star import build_code_dims, build_location_dim
 from tripstar.plans import reports
 from tripstar.plans.warehouse import load_position
 from tripstar.schemas import DATETIME_DIM_SCHEMA, TRIP_FACT_SCHEMA
-from tripstar.sources.zones import zone_lookup_from
+from tripstar.sources.zones import scan_zone_lookup, scan_zone_shapes, zone_lookup_from
 
 
 def _fact(spark, rows):
@@ -156,3 +157,36 @@ def test_duration_anomalies_and_demand_share(spark):
             row["missing_duration"]) == (3, 1, 1, 1)
     shares = reports.pickup_zone_demand(fact).agg(F.sum("share")).first()[0]
     assert abs(shares - 1.0) < 1e-12
+
+
+def test_estimates_are_judged_by_earlier_months_only(spark):
+    fact = _fact(spark, [("2020-01-05-2020-01-05", "1-2", 1, 5, 0, 10), ("2020-01-06-2020-01-06", "2-1", 1, 7, 0, 20),
+                         ("2020-02-05-2020-02-05", "1-2", 1, 10, 0, 21), ("2020-02-05-2020-02-05", "3-3", 1, 10, 0, 5),
+                         ("2020-03-05-2020-03-05", "1-2", 1, None, 0, None)])
+    got = routes.estimate_accuracy_by_month(fact).orderBy("source_month").collect()
+    assert [tuple(r)[1:] for r in got] == [(2, 0, None, None), (2, 1, 6.0, 4.0), (1, 1, None, None)]
+
+
+def test_trips_end_on_the_day_and_hour_of_their_drop_off(spark):
+    fact = _fact(spark, [("2020-01-31-2020-02-01", "1-2", 1, 5, 0, 30), ("2020-01-31-NaT", "2-2", 1, 5, 0, None)])
+    fact = fact.withColumn("pickup_time", F.lit("23:50:00")) \
+        .withColumn("dropoff_time", F.when(F.col("trip_duration_minutes").isNotNull(), "00:20:00"))
+    zones = spark.createDataFrame([(1, "North", "Quay", "Z")], ZONE_SCHEMA)
+    got = {tuple(r) for r in reports.zone_fleet_balance(fact, zones).collect()}
+    assert got == {(1, 5, 23, "Quay", "North", 1, 0, -1), (2, 5, 23, None, None, 1, 0, -1),
+                   (2, 6, 0, None, None, 0, 1, 1)}
+
+
+def test_zone_files_as_published(spark, tmp_path):
+    """A JSON array whose ids are text or numbers, and a CSV lookup with missing-value tokens."""
+    ring = [[0, 0], [1, 0], [1, 1], [0, 0]]
+    geometry = {"type": "MultiPolygon", "coordinates": [[ring]]}
+    shapes = [{"objectid": "7", "location_id": "3", "zone": "Quay", "borough": "North", "the_geom": geometry, "shape_area": "1"},
+              {"objectid": 8, "location_id": 4, "the_geom": geometry}]
+    (tmp_path / "shapes.json").write_text(json.dumps(shapes, indent=1))
+    got = scan_zone_shapes(spark, str(tmp_path / "shapes.json")).orderBy("objectid").collect()
+    assert [tuple(r)[:4] for r in got] == [(7, 3, "Quay", "North"), (8, 4, None, None)]
+    assert all([[p.x, p.y] for p in r.ring] == ring for r in got)
+    (tmp_path / "lookup.csv").write_text('"LocationID","Borough","Zone","service_zone"\n1,"North","Quay, East","N/A"\n2,NULL,"",Z\n')
+    assert [tuple(r) for r in scan_zone_lookup(spark, str(tmp_path / "lookup.csv")).orderBy("LocationID").collect()] == [
+        (1, "North", "Quay, East", None), (2, None, None, "Z")]

@@ -210,6 +210,12 @@ def pickup_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pickup_hour_profile(star(spark, data_dir).fact)
 
 
+def zone_fleet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips ending and starting per zone, weekday and hour."""
+    s = star(spark, data_dir)
+    return reports.zone_fleet_balance(s.fact, s.zones)
+
+
 def approx_distinct_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct directed routes travelled per month."""
     return reports.approx_distinct_routes_by_month(star(spark, data_dir).fact)
@@ -222,6 +228,16 @@ def route_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_history_stats(star(spark, data_dir).fact)
 
 
+def route_hour_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled mean duration and price of every travelled route per pickup hour."""
+    return routes.route_hour_history(star(spark, data_dir).fact)
+
+
+def estimate_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean error of the route-average estimates in each month, from earlier months' trips."""
+    return routes.estimate_accuracy_by_month(star(spark, data_dir).fact)
+
+
 def route_estimate(spark: SparkSession, data_dir: str, a: int = 74, b: int = 75) -> DataFrame:
     """The estimate of one zone pair."""
     return routes.route_estimate(star(spark, data_dir).fact, a, b)

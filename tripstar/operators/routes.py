@@ -35,10 +35,10 @@ def route_totals(fact: DataFrame, extra_keys: list[str] | None = None) -> DataFr
         F.sum("total_amount").cast(MONEY_SUM).alias("sum_total_amount"))
 
 
-def averages_from_totals(totals: DataFrame) -> DataFrame:
-    """Route averages from additive totals (NULL when a count is 0)."""
+def averages_from_totals(totals: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """Route averages from additive totals (NULL when a count is 0), optionally per extra key."""
     return totals.select(
-        "zone_a", "zone_b", "trips",
+        "zone_a", "zone_b", *(extra_keys or []), "trips",
         F.try_divide(F.col("sum_duration_minutes").cast("double"),
                      F.col("duration_trips")).alias("avg_duration_minutes"),
         F.try_divide(F.col("sum_total_amount").cast("double"),
@@ -50,6 +50,36 @@ def route_history_stats(fact: DataFrame) -> DataFrame:
     return averages_from_totals(route_totals(fact))
 
 
+def route_hour_history(fact: DataFrame) -> DataFrame:
+    """Trips, mean duration and mean price of every travelled route per pickup hour."""
+    hourly = fact.withColumn("pickup_hour", F.substring("pickup_time", 1, 2).try_cast("int"))
+    return averages_from_totals(route_totals(hourly, ["pickup_hour"]), ["pickup_hour"])
+
+
+def estimate_accuracy_by_month(fact: DataFrame) -> DataFrame:
+    """Per month, how far the route averages of all earlier months were off from its trips.
+
+    The averages come from running sums over each route's monthly totals, at
+    most one row per route and month. Trips whose route has no earlier trip
+    have no estimate and count only in `trips`.
+    """
+    earlier = Window.partitionBy("zone_a", "zone_b").orderBy("source_month") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    sums = ["trips", "duration_trips", "sum_duration_minutes", "price_trips", "sum_total_amount"]
+    history = route_totals(fact, ["source_month"]).select(
+        "zone_a", "zone_b", "source_month", *[F.sum(c).over(earlier).alias(c) for c in sums]).where("trips > 0")
+    estimates = averages_from_totals(history, ["source_month"]).withColumnRenamed("trips", "earlier_trips")
+    trips = with_route(fact).select("zone_a", "zone_b", "source_month", "trip_duration_minutes", "total_amount")
+
+    def mean_error(estimate: str, actual: str):
+        return F.avg(F.abs(F.col(estimate) - F.col(actual).cast("double")))
+
+    return trips.join(estimates, ["zone_a", "zone_b", "source_month"], "left").groupBy("source_month").agg(
+        F.count(F.lit(1)).alias("trips"), F.count("earlier_trips").alias("trips_with_history"),
+        mean_error("avg_duration_minutes", "trip_duration_minutes").alias("mae_duration_minutes"),
+        mean_error("avg_price", "total_amount").alias("mae_price"))
+
+
 def route_estimate(fact: DataFrame, a: int, b: int) -> DataFrame:
     """Exactly one row for the route {a, b}; trips 0 and NULL averages without history.
 

@@ -185,3 +185,28 @@ def pickup_hour_profile(fact: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("trips"),
                      _mean("trip_duration_minutes").alias("avg_duration_minutes"),
                      _mean("total_amount").alias("avg_price")))
+
+
+def zone_fleet_balance(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips starting and ending per zone, ISO weekday and hour; where more end than start, cabs gather.
+
+    Every trip is a pickup, and a drop-off if its drop-off time is known, also
+    when that lies in a later month. One pass over the facts counts both; the
+    zone's names join the counts.
+    """
+    pickup, dropoff = route_ends("location_id")
+
+    def event(zone: Column, date_start: int, time: str, is_dropoff: int) -> Column:
+        day = F.try_to_date(F.substring("datetime_id", date_start, 10), "yyyy-MM-dd")
+        return F.struct(zone.alias("location_id"), (F.weekday(day) + 1).alias("weekday"),
+                        F.substring(time, 1, 2).try_cast("int").alias("hour"), F.lit(is_dropoff).alias("is_dropoff"))
+
+    events = fact.select(F.explode(F.array(event(pickup, 1, "pickup_time", 0), event(dropoff, 12, "dropoff_time", 1)))
+                         .alias("e")).select("e.*").where("is_dropoff = 0 OR hour IS NOT NULL")
+    counts = events.groupBy("location_id", "weekday", "hour").agg(
+        F.count_if(F.col("is_dropoff") == 0).alias("pickups"), F.count_if(F.col("is_dropoff") == 1).alias("dropoffs"))
+    names = zones.select(F.col("LocationID").alias("location_id"), F.col("Zone").alias("zone"),
+                         F.col("Borough").alias("borough"))
+    return counts.join(names, "location_id", "left").select(
+        "location_id", "weekday", "hour", "zone", "borough", "pickups", "dropoffs",
+        (F.col("dropoffs") - F.col("pickups")).alias("net_arrivals"))

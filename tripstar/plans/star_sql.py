@@ -389,3 +389,41 @@ SELECT isodow(CAST(substr(datetime_id, 1, 10) AS DATE)) AS pickup_weekday,
        CAST(sum(trip_duration_minutes) AS DOUBLE) / nullif(count(trip_duration_minutes), 0) AS avg_duration_minutes,
        CAST(sum(total_amount) AS DOUBLE) / nullif(count(total_amount), 0) AS avg_price
 FROM fact GROUP BY 1, 2"""
+
+ZONE_FLEET_BALANCE_SQL = "WITH " + TRIP_FACT_CTE + ", " + LOCATION_DIM_CTE + """, events AS (
+  SELECT CAST(split_part(location_id, '-', 1) AS INT) AS location_id, substr(datetime_id, 1, 10) AS day,
+         CAST(pickup_time AS VARCHAR) AS at, 1 AS pickup, 0 AS dropoff FROM fact
+  UNION ALL
+  SELECT CAST(split_part(location_id, '-', 2) AS INT), substr(datetime_id, 12, 10),
+         CAST(dropoff_time AS VARCHAR), 0, 1 FROM fact WHERE dropoff_time IS NOT NULL
+)
+SELECT e.location_id, isodow(CAST(e.day AS DATE)) AS weekday, CAST(substr(e.at, 1, 2) AS INT) AS hour,
+       any_value(z.Zone) AS zone, any_value(z.Borough) AS borough, sum(pickup) AS pickups, sum(dropoff) AS dropoffs,
+       sum(dropoff) - sum(pickup) AS net_arrivals
+FROM events e LEFT JOIN zones z ON z.LocationID = e.location_id GROUP BY 1, 2, 3"""
+
+_ROUTE_ENDS = """least(CAST(split_part(location_id, '-', 1) AS INT), CAST(split_part(location_id, '-', 2) AS INT)) AS zone_a,
+         greatest(CAST(split_part(location_id, '-', 1) AS INT), CAST(split_part(location_id, '-', 2) AS INT)) AS zone_b"""
+
+ROUTE_HOUR_HISTORY_SQL = "WITH " + TRIP_FACT_CTE + f"""
+SELECT {_ROUTE_ENDS}, CAST(substr(CAST(pickup_time AS VARCHAR), 1, 2) AS INT) AS pickup_hour, count(*) AS trips,
+       CAST(sum(trip_duration_minutes) AS DOUBLE) / nullif(count(trip_duration_minutes), 0) AS avg_duration_minutes,
+       CAST(sum(total_amount) AS DOUBLE) / nullif(count(total_amount), 0) AS avg_price
+FROM fact GROUP BY 1, 2, 3"""
+
+ESTIMATE_ACCURACY_BY_MONTH_SQL = "WITH " + TRIP_FACT_CTE + f""", dated AS (
+  SELECT {_ROUTE_ENDS}, source_month, trip_duration_minutes AS duration, total_amount AS price,
+         row_number() OVER () AS trip
+  FROM fact
+), replayed AS (
+  SELECT t.source_month, t.trip, t.duration, t.price, count(h.trip) AS earlier,
+         CAST(sum(h.duration) AS DOUBLE) / nullif(count(h.duration), 0) AS duration_estimate,
+         CAST(sum(h.price) AS DOUBLE) / nullif(count(h.price), 0) AS price_estimate
+  FROM dated t LEFT JOIN dated h
+    ON h.zone_a = t.zone_a AND h.zone_b = t.zone_b AND h.source_month < t.source_month
+  GROUP BY t.source_month, t.trip, t.duration, t.price
+)
+SELECT source_month, count(*) AS trips, count(*) FILTER (WHERE earlier > 0) AS trips_with_history,
+       avg(abs(duration_estimate - CAST(duration AS DOUBLE))) AS mae_duration_minutes,
+       avg(abs(price_estimate - CAST(price AS DOUBLE))) AS mae_price
+FROM replayed GROUP BY source_month"""

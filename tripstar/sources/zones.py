@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripstar.functions.geometry import outer_ring
 from tripstar.functions.text import null_if_token
@@ -14,7 +15,11 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     if path.lower().endswith(".csv"):
         return spark.read.csv(path, header=True, schema=schema)
     if path.lower().endswith(".json"):
-        return spark.read.option("multiLine", True).schema(schema).json(path)
+        # Services send ids as numbers or as text; text holds both until the cast.
+        plain = T.StructType([f if isinstance(f.dataType, T.StructType) else T.StructField(f.name, T.StringType())
+                              for f in schema])
+        rows = spark.read.option("multiLine", True).schema(plain).json(path)
+        return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
     return spark.read.schema(schema).parquet(path)
 
 

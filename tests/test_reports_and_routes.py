@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.helpers import ZONE_SCHEMA
+from tripstar import jobs
 from tripstar.operators import quality, routes
 from tripstar.operators.star import build_code_dims, build_location_dim
 from tripstar.plans import reports
@@ -190,3 +191,8 @@ def test_zone_files_as_published(spark, tmp_path):
     (tmp_path / "lookup.csv").write_text('"LocationID","Borough","Zone","service_zone"\n1,"North","Quay, East","N/A"\n2,NULL,"",Z\n')
     assert [tuple(r) for r in scan_zone_lookup(spark, str(tmp_path / "lookup.csv")).orderBy("LocationID").collect()] == [
         (1, "North", "Quay, East", None), (2, None, None, "Z")]
+
+
+def test_the_wide_view_joins_dimensions_without_shuffling_facts(spark, sf0001):
+    plan = jobs.denormalized_trip_view(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 6 and "SortMergeJoin" not in plan

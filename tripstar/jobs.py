@@ -184,9 +184,14 @@ def revenue_by_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def denormalized_trip_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fact row with all dimension attributes."""
+    """Every fact row with all dimension attributes.
+
+    The two larger dimensions are written first. Their file sizes are then known
+    when the joins are planned, so small ones are broadcast and no fact is shuffled.
+    """
     s = star(spark, data_dir)
-    return reports.denormalized_trip_view(s.fact, s.datetime_dim, s.location_dim, s.code_dims)
+    return reports.denormalized_trip_view(s.fact, stored(spark, s.datetime_dim, "datetime-dim"),
+                                          stored(spark, s.location_dim, "location-dim"), s.code_dims)
 
 
 def monthly_trip_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

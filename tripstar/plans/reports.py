@@ -117,15 +117,16 @@ def denormalized_trip_view(fact: DataFrame, datetime_dim: DataFrame, location_di
                            code_dims: dict[str, DataFrame]) -> DataFrame:
     """One wide row per fact trip with every dimension's attributes attached.
 
-    The dimensions are joined by key with no hints: adaptive execution
-    broadcasts each one only after measuring it small.
+    The code dimensions hold a few fixed codes and are broadcast. The other two
+    are joined with no hint: stored ones have a known size and are broadcast
+    while that is small; others are measured after the facts have been shuffled.
     """
     out = (fact.join(datetime_dim.drop("source_month"), "datetime_id", "left")
                .join(location_dim, "location_id", "left")
-               .join(code_dims["vendor_dim"], "vendor_id", "left")
-               .join(code_dims["ratecode_dim"], "ratecode_id", "left")
-               .join(code_dims["payment_dim"], "payment_type", "left")
-               .join(code_dims["trip_dim"], "trip_type", "left"))
+               .join(F.broadcast(code_dims["vendor_dim"]), "vendor_id", "left")
+               .join(F.broadcast(code_dims["ratecode_dim"]), "ratecode_id", "left")
+               .join(F.broadcast(code_dims["payment_dim"]), "payment_type", "left")
+               .join(F.broadcast(code_dims["trip_dim"]), "trip_type", "left"))
     cols = list(fact.columns) + [c for c in datetime_dim.columns if c not in fact.columns] \
         + [c for c in location_dim.columns if c not in fact.columns] \
         + ["vendor_name", "ratecode", "payment_type_name", "trip_type_name"]

@@ -28,6 +28,7 @@ SPACE = "▁"  # stands for a space inside pieces
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 _MAX_CACHED = 200_000  # about 50 MB
 _MAX_CACHED_CHARS = 64
+_MAX_CACHED_PAIRS = 300_000  # about 70 MB
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -79,6 +80,8 @@ class PieceEncoder(dict):
             return []
         if len(self) > _MAX_CACHED:
             self.clear()
+        if len(self.apart) > _MAX_CACHED_PAIRS:
+            self.apart.clear()
         text = SPACE + text.replace(" ", SPACE)
         if self.whole:
             return list(self._encode(text))

@@ -19,6 +19,7 @@ from itertools import chain, groupby
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -26,8 +27,13 @@ from tripstar.llm.text import lists_of, small_batches
 
 SPACE = "▁"  # stands for a space inside pieces
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+_LETTER = "A-Za-zÀ-ɏ"
+_WORD_OR_SIGNS = re.compile(f"{SPACE}*[{_LETTER}]+|{SPACE}*[^{_LETTER}{SPACE}\n]+|{SPACE}+|\n")
+_LETTER_BY_SIGN = re.compile(f"[{_LETTER}][^{_LETTER}{SPACE}]|[^{_LETTER}{SPACE}][{_LETTER}]")
 _MAX_CACHED = 200_000  # about 50 MB
 _MAX_CACHED_CHARS = 64
+_SHORT = 64  # characters that are merged without a queue
+_NO_PIECE = float("-inf")
 _MAX_CACHED_PAIRS = 300_000  # about 70 MB
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -66,6 +72,8 @@ class PieceEncoder(dict):
         self.unknown = next(i for i, (_, _, kind) in enumerate(vocabulary) if kind == "other")
         # Texts fall into chunks before runs of spaces and around line ends, unless a piece spans such a place.
         self.whole = any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in self.ids)
+        # Words fall apart from the signs around them too, unless a piece has both.
+        self.chunks = (_CHUNK if any(map(_LETTER_BY_SIGN.search, self.ids)) else _WORD_OR_SIGNS).findall
         self.apart = PairsApart(self)
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), None)
                         for p in self.ids}
@@ -85,7 +93,7 @@ class PieceEncoder(dict):
         text = SPACE + text.replace(" ", SPACE)
         if self.whole:
             return list(self._encode(text))
-        return list(chain.from_iterable(map(self.__getitem__, _CHUNK.findall(text))))
+        return list(chain.from_iterable(map(self.__getitem__, self.chunks(text))))
 
     def __missing__(self, chunk: str) -> tuple[int, ...]:
         ids = self._encode(chunk)
@@ -127,6 +135,24 @@ class PieceEncoder(dict):
 
     def merge(self, text: str) -> list[str]:
         """The merge rule itself: join the best-ranked pair, the leftmost of equals, until none is a piece."""
+        return self._merge_short(text) if len(text) <= _SHORT else self._merge_long(text)
+
+    def _merge_short(self, text: str) -> list[str]:
+        """By looking through the scores of all pairs each time, which is quickest for few."""
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, _NO_PIECE) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > _NO_PIECE:
+            i = scores.index(best)
+            parts[i] += parts.pop(i + 1)
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], _NO_PIECE)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], _NO_PIECE)
+        return parts
+
+    def _merge_long(self, text: str) -> list[str]:
+        """By a queue of pairs, for runs of any length."""
         parts: list[str | None] = list(text)
         before, after = list(range(-1, len(text) - 1)), list(range(1, len(text) + 1))
         queue: list[tuple[float, int, int, str]] = []
@@ -214,7 +240,10 @@ def decode_ids(tokens: DataFrame, vocabulary: tuple[tuple[str, float, str], ...]
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = PieceDecoder(shared.value)
         for batch in small_batches(batches, ids_col):
-            texts = [decoder.decode([] if ids is None else ids) for ids in batch.column(ids_col).to_pylist()]
+            lists = batch.column(ids_col)
+            ids = lists.flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False))
+            texts = [decoder.decode(ids[start:end].tolist()) for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, text_col])
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import ZONE_SCHEMA, raw_frame, trip, write_trips
 from tripstar.operators.star import build_location_dim
+from tripstar.plans.reports import month_contents
 from tripstar.plans.route_history import RouteHistory
 from tripstar.plans.star_build import StarFromFiles
 from tripstar.plans.warehouse import LoadRejected, Warehouse
@@ -177,6 +178,27 @@ def test_a_stopped_reload_is_loaded_whole_by_resume(spark, setup, tmp_path):
     assert {r["datetime_id"] for r in got.collect()} == {r["datetime_id"] for r in expected.collect()}
 
 
+def test_a_corrected_delivery_replaces_reopened_months_however_often_it_stops(spark, setup, tmp_path):
+    trips, zones = setup
+    wh, clean = _warehouse(spark, trips, zones), _warehouse(spark, trips, zones)
+    wh.backfill("2021-11", "2022-02")
+    # made-up correction: all drop-offs a day later, and no trips in December any more
+    corrected = [dict(r, lpep_dropoff_datetime=r["lpep_dropoff_datetime"] + dt.timedelta(days=1))
+                 for r in _records([m for m in MONTHS if m != "2021-12"])]
+    clean.backfill("2021-11", "2021-11")
+    wh.trips_path = clean.trips_path = write_trips(spark, corrected, str(tmp_path / "corrected"))
+    wh.reopen("2021-12", "2022-02")
+    wh.load_months("2022-01", "2022-01", stop_after_fact=True)
+    wh.resume("2021-11", "2022-02")
+    clean.load_months("2022-01", "2022-02")
+    for table in ["trip_fact", "datetime_dim"]:
+        assert _table(wh, table) == _table(clean, table)
+    months = spark.createDataFrame([(dt.date(2021, 12, 1),), (dt.date(2022, 1, 1),)], "source_month date")
+    held = {r["source_month"].month: r for r in month_contents(months, wh.read("trip_fact"), wh.read("datetime_dim")).collect()}
+    assert tuple(held[12])[1:] == (0, 0, None, None, None)
+    assert held[1]["fact_rows"] == len([r for r in _table(clean, "trip_fact") if r[-1] == dt.date(2022, 1, 1)])
+
+
 def test_a_repeated_stream_batch_skips_what_it_committed(spark, setup):
     trips, zones = setup
     landing, checkpoint = fresh_folder(spark, "landing"), fresh_folder(spark, "ckpt")

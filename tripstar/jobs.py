@@ -18,7 +18,7 @@ from tripstar.operators import cleaning, quality, routes, sampling, spatial
 from tripstar.operators.geocoding import (GeocodeCache, geocode_addresses as _geocode_addresses,
                                           merge_geocode_cache, parse_geocode_responses as _parse,
                                           request_addresses)
-from tripstar.plans import estimates, model, reports
+from tripstar.plans import demand, estimates, model, reports
 from tripstar.plans.route_history import RouteHistory
 from tripstar.plans.star_build import StarFromFiles
 from tripstar.plans.warehouse import Warehouse, load_audit, missing_months
@@ -210,6 +210,12 @@ def pickup_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pickup_zone_demand(star(spark, data_dir).fact)
 
 
+def forecast_zone_demand(spark: SparkSession, data_dir: str, start="2023-01", end=DEFAULT_END) -> DataFrame:
+    """Actual and forecast pickups per zone and month, up to the month after the last file."""
+    s = star(spark, data_dir)
+    return demand.forecast_zone_demand(s.fact, s.zones, start, end)
+
+
 def pickup_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean duration and mean price per pickup weekday and hour."""
     return reports.pickup_hour_profile(star(spark, data_dir).fact)

@@ -95,6 +95,28 @@ def revenue_by_borough_month(fact: DataFrame, datetime_dim: DataFrame,
                        F.sum("amount").cast(MONEY_SUM).alias("total_transaction_amount")))
 
 
+def revenue_by_file_month_and_borough(fact: DataFrame, location_dim: DataFrame) -> DataFrame:
+    """Trips and revenue per monthly file and pickup borough."""
+    per_route = fact.groupBy("source_month", "location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("amount"))
+    return (per_route.join(location_dim.select("location_id", "pickup_borough"), "location_id")
+                     .groupBy("source_month", "pickup_borough")
+                     .agg(F.sum("trips").cast("long").alias("trips"),
+                          F.sum("amount").cast(MONEY_SUM).alias("total_amount")))
+
+
+def month_contents(months: DataFrame, fact: DataFrame, datetime_dim: DataFrame) -> DataFrame:
+    """What the tables hold of each listed source_month; facts count if their date pair is there too."""
+    per_pair = fact.groupBy("source_month", "datetime_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("amount"))
+    dates = datetime_dim.select("source_month", "datetime_id", F.col("pickup_date").cast("date").alias("pickup"))
+    held = dates.join(per_pair, ["source_month", "datetime_id"], "left").groupBy("source_month").agg(
+        F.sum("rows").alias("fact_rows"), F.count(F.lit(1)).alias("datetime_rows"),
+        F.min("pickup").alias("first_pickup_date"), F.max("pickup").alias("last_pickup_date"),
+        F.sum("amount").cast(MONEY_SUM).alias("total_amount"))
+    return months.join(held, "source_month", "left").fillna(0, ["fact_rows", "datetime_rows"])
+
+
 def monthly_trip_kpis(fact: DataFrame, datetime_dim: DataFrame) -> DataFrame:
     """Trips, revenue and mean duration, distance and tip per pickup month."""
     per_key = fact.groupBy("datetime_id").agg(

@@ -433,24 +433,45 @@ class Warehouse:
         write_month_partitions(rejected, self.path("quarantine"), rejected.schema, sorted(months - found))
         return self.spark.read.schema(rejected.schema).parquet(self.path("quarantine"))
 
+    def _empty_months(self, months: list[dt.date]) -> None:
+        """Commit months that the files no longer have as empty ones."""
+        self._mark(months, False)
+        self._write_months("trip_fact", self.read("trip_fact").limit(0), months)
+        self._write_months("datetime_dim", self.read("datetime_dim").limit(0), months)
+        self._mark(months, True)
+
+    def reopen(self, start, end) -> None:
+        """Ask for the loaded months of the range to be replaced, as after a corrected delivery.
+
+        They stay readable as they are until `resume` has replaced them, which
+        may be stopped and repeated.
+        """
+        months = [m for m in self.committed_months() if month_start(start) <= m <= month_start(end)]
+        if months:
+            self._mark(months, False)
+
     def reload_month(self, month) -> DataFrame:
         """Replace one month's partitions from the current files; returns its fact rows."""
         m = month_start(month)
-        loaded = self.load_months(m, m)
-        if not loaded:
-            self._mark([m], False)
-            self._write_months("trip_fact", self.read("trip_fact").limit(0), [m])
-            self._write_months("datetime_dim", self.read("datetime_dim").limit(0), [m])
-            self._mark([m], True)
+        if not self.load_months(m, m):
+            self._empty_months([m])
         self.write_quarantine(m, m)
         return self.read("trip_fact").where(F.col("source_month") == F.lit(m))
 
     def resume(self, start, end) -> DataFrame:
-        """Finish an interrupted backfill: load the months of the range that are not committed."""
+        """Finish a stopped backfill or reload: load the months of the range that are not committed.
+
+        Open months without records in the files become empty.
+        """
         wanted = [m for m in self.file_months()
                   if month_start(start) <= m <= month_start(end)]
         done = self.committed_months()
         todo = [m for m in wanted if m not in done]
         if todo:
             self.load_months(min(todo), max(todo), todo)
+        marks = self.spark.read.schema(COMMITS_SCHEMA).parquet(self.path("load_commits")).where(~F.col("committed"))
+        gone = [r["source_month"] for r in marks.collect()
+                if month_start(start) <= r["source_month"] <= month_start(end)]
+        if gone:
+            self._empty_months(gone)
         return self.load_summary(wanted)

@@ -6,7 +6,8 @@ The month in the file name is the load unit. Two layouts are read:
 * a consolidated Parquet table with a `source_file` column naming the file
   each record came in (row_key already assigned), and
 * a folder of the monthly files themselves, where `source_file` is the
-  file's name and `row_key` its row position within the file.
+  file's name and `row_key`, if the file has no such column, its row position
+  within the file.
 
 The schema is declared, never inferred, and a month range becomes a filter
 on `source_file` that reaches the Parquet scan (row groups of other months
@@ -75,13 +76,18 @@ def _to_declared(c: Column, found: T.DataType, wanted: T.DataType) -> Column:
     return c.try_cast(wanted)
 
 
+def _row_key(schema: T.StructType) -> Column:
+    """The record number that a file carries, or else the row position in it."""
+    return F.col("row_key").cast("long") if "row_key" in schema.names else F.col("_metadata.row_index").alias("row_key")
+
+
 def _file_records(spark: SparkSession, files: list[str], schema: T.StructType,
                   body: list[T.StructField]) -> DataFrame:
     """Records of files sharing one footer schema, cast to the declared columns."""
     found = {f.name: f.dataType for f in schema.fields}
     df = spark.read.parquet(*files)
     return df.select(
-        F.col("_metadata.row_index").alias("row_key"),
+        _row_key(schema),
         F.col("_metadata.file_name").alias("source_file"),
         *[(_to_declared(F.col(f.name), found[f.name], f.dataType) if f.name in found
            else F.lit(None).cast(f.dataType)).alias(f.name) for f in body])
@@ -107,16 +113,18 @@ def _read_monthly_files(spark: SparkSession, files: list[str]) -> DataFrame:
     if not files:
         return spark.createDataFrame([], RAW_TRIP_SCHEMA)
     body = [f for f in RAW_TRIP_SCHEMA.fields if f.name not in ("row_key", "source_file")]
-    declared = {f.name: f.dataType for f in body}
+    declared = {f.name: f.dataType for f in RAW_TRIP_SCHEMA.fields}
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
     for file in files:
         schema = spark.read.parquet(file).schema
         groups.setdefault(schema.json(), (schema, []))[1].append(file)
     uniform = all(declared.get(f.name, f.dataType) == f.dataType
                   for schema, _ in groups.values() for f in schema.fields)
-    if uniform:
-        return spark.read.schema(T.StructType(body)).parquet(*files).select(
-            F.col("_metadata.row_index").alias("row_key"),
+    numbered = {"row_key" in schema.names for schema, _ in groups.values()}
+    if uniform and len(numbered) == 1:
+        read = T.StructType([f for f in RAW_TRIP_SCHEMA.fields if f in body or f.name == "row_key" and True in numbered])
+        return spark.read.schema(read).parquet(*files).select(
+            _row_key(read),
             F.col("_metadata.file_name").alias("source_file"),
             *[f.name for f in body])
     frames = [_file_records(spark, files, schema, body) for schema, files in groups.values()]

@@ -13,7 +13,7 @@ from tripstar.schemas import ZONE_LOOKUP_SCHEMA, ZONE_SHAPES_SCHEMA
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     if path.lower().endswith(".csv"):
-        return spark.read.csv(path, header=True, schema=schema)
+        return spark.read.csv(path, header=True, schema=schema, multiLine=True, escape='"')
     if path.lower().endswith(".json"):
         # Services send ids as numbers or as text; text holds both until the cast.
         plain = T.StructType([f if isinstance(f.dataType, T.StructType) else T.StructField(f.name, T.StringType())

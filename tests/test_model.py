@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from tripstar import jobs
+from tripstar.plans import model
 from tripstar.session import fresh_folder
 
 
@@ -25,3 +26,12 @@ def test_estimator_beats_route_mean_and_predicts_every_known_request(spark, sf00
     assert all(r["predicted_duration_minutes"] is not None
                and math.isfinite(r["predicted_duration_minutes"])
                and r["predicted_price"] is not None for r in preds)
+
+
+def test_predictions_without_a_saved_estimator_learn_one_first(spark, sf0001):
+    path = fresh_folder(spark, "model")
+    preds = jobs.predict_trip_estimates(spark, sf0001, path).collect()
+    known = jobs.estimate_trips(spark, sf0001).where(F.col("status").isin("ok", "no_history"))
+    assert len(preds) == known.count() > 0
+    assert all(r["predicted_duration_minutes"] is not None and r["predicted_price"] is not None for r in preds)
+    assert model.is_saved(spark, path)

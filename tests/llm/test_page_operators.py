@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripstar.llm import web_archive as arc
@@ -24,6 +25,27 @@ def test_the_article_stays_whole_and_alone():
     assert content_lines(PAGE.format(open="<div>", close="</div>")) == LINES
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content no-sidebar">', "</div>"), ('<article class="post tag-social">', "</article>"),
+    ('<div class="no-sidebar"><article>', "</article></div>"), ("<form><div>", "</div></form>"),
+    ('<form><div class="has-comments"><main>', "</main></div></form>")])
+def test_marked_elements_around_the_text_keep_it(start, end):
+    page = PAGE.replace("<form>Your name</form>", '<div class="share">Share this</div>')
+    assert content_lines(page.format(open=start, close=end)) == LINES
+
+
+def test_text_dealt_over_marked_siblings_stays_whole():
+    texts = [f"Paragraph {i} stands in an element of its own, as page builders write it." for i in range(5)]
+    parts = "".join(f'<div class="part-{i} text-widget"><p>{t}</p></div>' for i, t in enumerate(texts))
+    assert content_lines(f'<body><nav>Home</nav><div>{parts}</div><div class="sidebar">News</div></body>') == texts
+
+
+def test_long_comments_do_not_replace_a_short_text():
+    page = PAGE.replace("<p>Nice", "<p>I read all of this and have more to say about it than its author.</p>" * 6 + "<p>Nice")
+    for tag in ("article", "div"):
+        assert content_lines(page.format(open=f"<{tag}>", close=f"</{tag}>")) == LINES
+
+
 def test_pages_without_text_and_blocks_apart(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, "<p>", "a"), (4, "plain", "a"), (5, "<p>a<p>b", "a")], "page_id long, html string, text string")
     assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {1: "", 2: "", 3: "", 4: "plain", 5: "a\n\nb"}

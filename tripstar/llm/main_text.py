@@ -23,12 +23,16 @@ from pyspark.sql import types as T
 from tripstar.llm.text import small_batches
 
 #: Elements whose content is never main text.
-SKIPPED = frozenset("""script style noscript template head title nav footer aside form button select textarea
-    iframe svg canvas object dialog menu audio video""".split())
+SKIPPED = frozenset("""script style noscript template head title button select textarea iframe svg canvas object
+    audio video""".split())
+#: Elements that mostly hold something other than main text, but can also stand around all of it.
+MARKED = frozenset("nav footer aside form dialog menu".split())
 #: Words of a class, id or role that mark an element as something other than main text.
 BOILERPLATE = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal
     |nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|related|share|sharing|social
     |newsletter|subscribe|widget|pagination|complementary|contentinfo)(?:$|[\s_-])""", re.I | re.X)
+#: Those of them for what readers wrote, which is often longer than the main text.
+REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a line of text; all others begin a new block.
@@ -40,24 +44,40 @@ CONTENT_ROOTS = ("article", "main")
 #: Elements that can hold a region of several blocks.
 CONTAINERS = frozenset("article main section div td center body html".split())
 SIGMA = 1.5  # lines over which the ratio is smoothed
+NEARLY_ALL = 0.9
+RUNNING_TEXT = 12  # characters for each tag that sentences have and menus do not
 
 
 class _Lines(HTMLParser):
-    """The blocks of text of a page, each with its enclosing elements and its text-to-tag ratio."""
+    """The blocks of text of a page, each with its enclosing elements, its tags and the marks on its pieces.
+
+    A mark stands for an element whose name, class or id speaks against main text. Elements with the same
+    names, numbers left out, share a mark, so text dealt over several of them stays together.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []   # tag, number of the element, whether it is skipped
+        self.open: list[tuple[str, int, tuple | None]] = []  # tag, number of the element, marks (None: skipped)
         self.count = 0
-        self.lines: list[tuple[str, tuple, int]] = []  # text, enclosing elements, tags
-        self.parts: list[str] = []
+        self.blocks: list[tuple[list, tuple, int]] = []  # pieces of text with their marks, enclosing elements, tags
+        self.replies: set = set()                        # marks of readers' comments
+        self.parts: list[tuple[str, tuple]] = []
         self.tags = 0
 
     def end_line(self) -> None:
-        if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, tuple((tag, k) for tag, k, _ in self.open if tag in CONTAINERS), self.tags))
+        if self.parts:
+            self.blocks.append((self.parts, tuple((tag, k) for tag, k, _ in self.open if tag in CONTAINERS), self.tags))
         self.parts, self.tags = [], 0
 
+    def lines(self, lifted: tuple = ()) -> list[tuple[str, tuple, int]]:
+        """Text, enclosing elements and tags of each block, without text under marks other than the lifted ones."""
+        found = []
+        for parts, around, tags in self.blocks:
+            text = "".join(t for t, marks in parts if marks == lifted[:len(marks)])
+            if text := " ".join(text.split()):
+                found.append((text, around, tags))
+        return found
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self.end_line()
@@ -65,17 +85,23 @@ class _Lines(HTMLParser):
             self._close(tag, within={"ul", "ol", "dl", "table", "select", "article", "section", "div"})
         self.tags += 1
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", ()))
         if tag in VOID:
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" or (k, v) == ("aria-hidden", "true") for k, v in attrs)
         root = tag in ("main", "body", "html")
         head = tag == "header" and not any(t in CONTENT_ROOTS for t, _, _ in self.open)
-        skipped = bool(self.open and self.open[-1][2]) or tag in SKIPPED or hidden or head \
-            or (not root and bool(BOILERPLATE.search(named)))
+        marks = self.open[-1][2] if self.open else ()
         self.count += 1
-        self.open.append((tag, self.count, skipped))
+        if tag in SKIPPED or hidden:
+            marks = None
+        elif marks is not None and (tag in MARKED or head or (not root and BOILERPLATE.search(named))):
+            mark = (tag, *(w for w in named.split() if not any(c.isdigit() for c in w))) if named else self.count
+            marks = (*marks, mark)
+            if REPLIES.search(named):
+                self.replies.add(mark)
+        self.open.append((tag, self.count, marks))
 
     def _close(self, tag: str, within: set = frozenset()) -> None:
         """End the innermost open element of this tag and all inside it, unless one of `within` lies between."""
@@ -93,8 +119,9 @@ class _Lines(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.parts.append(data)
+        marks = self.open[-1][2] if self.open else ()
+        if marks is not None:
+            self.parts.append((data, marks))
 
 
 def _two_clusters(values: np.ndarray) -> float:
@@ -112,20 +139,50 @@ def _two_clusters(values: np.ndarray) -> float:
     return (low + high) / 2
 
 
+def _dense(lines: list[tuple[str, tuple, int]]) -> np.ndarray:
+    """Which lines lie where the page has much text for its tags."""
+    ratio = np.array([len(text) / max(1, tags) for text, _, tags in lines])
+    reach = np.arange(-4, 5)
+    weights = np.exp(-reach ** 2 / (2 * SIGMA ** 2))
+    smooth = np.convolve(np.pad(ratio, 4, mode="edge"), weights / weights.sum(), mode="valid")
+    return smooth >= _two_clusters(smooth)
+
+
+def _marks_around_content(page: _Lines) -> tuple:
+    """The marks on elements that stand around the main text, which therefore do not count.
+
+    Text under the same marks belongs together. The largest running text under
+    marks, first of all one in an article, is the main text if it exceeds that
+    without marks. Readers' comments, and any marked text beside an unmarked
+    article, must be NEARLY_ALL of both.
+    """
+    size, in_root = Counter(), set()
+    for parts, around, tags in page.blocks:
+        lengths = [(len(text.strip()), marks) for text, marks in parts]
+        if sum(n for n, _ in lengths) >= RUNNING_TEXT * max(1, tags):
+            for n, marks in lengths:
+                size[marks] += n
+            if any(tag in CONTENT_ROOTS for tag, _ in around):
+                in_root.update(marks for n, marks in lengths if n)
+    plain = size.pop((), 0)
+    if not size:
+        return ()
+    best = max(size, key=lambda m: (m in in_root and page.replies.isdisjoint(m), size[m]))
+    doubtful = () in in_root or not page.replies.isdisjoint(best)
+    share = size[best] / max(1, size[best] + plain)
+    return best if share > (NEARLY_ALL if doubtful else 0.5) else ()
+
+
 def content_lines(html: str | None) -> list[str]:
     """The blocks of main text in page order, with single spaces inside."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.lines(_marks_around_content(parser))
     if not lines:
         return []
-    ratio = np.array([len(text) / max(1, tags) for text, _, tags in lines])
-    reach = np.arange(-4, 5)
-    weights = np.exp(-reach ** 2 / (2 * SIGMA ** 2))
-    smooth = np.convolve(np.pad(ratio, 4, mode="edge"), weights / weights.sum(), mode="valid")
-    dense = smooth >= _two_clusters(smooth)
+    dense = _dense(lines)
     # Each dense line votes with its length for the elements around it; articles and main parts win over others.
     votes: Counter = Counter()
     for (text, around, _), content in zip(lines, dense):
@@ -137,7 +194,7 @@ def content_lines(html: str | None) -> list[str]:
     if roots:
         return [text for text, around, _ in lines if not roots.isdisjoint(around)]
     # Otherwise the innermost container of nearly all of the dense text is the region.
-    region = max((e for e, n in votes.items() if n >= 0.9 * total), key=lambda e: e[1], default=None)
+    region = max((e for e, n in votes.items() if n >= NEARLY_ALL * total), key=lambda e: e[1], default=None)
     return [text for (text, around, _), content in zip(lines, dense) if (region in around if region else content)]
 
 

@@ -46,6 +46,23 @@ def test_long_comments_do_not_replace_a_short_text():
         assert content_lines(page.format(open=f"<{tag}>", close=f"</{tag}>")) == LINES
 
 
+STORY = [f"Paragraph {i} of a long story that goes on for a while, with enough words to stand out on its page." for i in range(12)]
+BODY = '<div class="body">' + "".join(f"<p>{p}</p>" for p in STORY) + "</div>"
+MENU = "<ul><li><a href=a>Home</a></li><li><a href=b>News</a></li></ul>"
+
+
+@pytest.mark.parametrize("page", ["<body>{menu}<div>{top}{body}</div>{menu}</body>", "<body>{menu}{top}{body}{menu}</body>"])
+def test_headline_and_lead_beside_the_body_stay(page):
+    top = '<h1>Headline</h1><div class="lead">A lead of a few words.</div>'
+    assert content_lines(page.format(menu=MENU, top=top, body=BODY)) == ["Headline", "A lead of a few words.", *STORY]
+
+
+def test_a_teaser_article_does_not_replace_a_longer_story():
+    teaser = "<article><p>Another story is told here in one line that is long enough to be dense.</p></article>"
+    for page in (f"<body>{BODY}{MENU}{teaser}</body>", f"<body>{teaser}{MENU}{BODY}</body>"):
+        assert set(STORY) <= set(content_lines(page))
+
+
 def test_pages_without_text_and_blocks_apart(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, "<p>", "a"), (4, "plain", "a"), (5, "<p>a<p>b", "a")], "page_id long, html string, text string")
     assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {1: "", 2: "", 3: "", 4: "plain", 5: "a\n\nb"}

@@ -5,7 +5,9 @@ block of text, with the characters of text and of links and the tags in each.
 The ratio of text to tags, smoothed over neighbouring lines with a Gaussian,
 separates content from the rest by a threshold between the two clusters of
 its values. The region that holds the content lines is taken whole, so short
-paragraphs inside an article stay.
+paragraphs inside an article stay. Where no article or main element holds most
+of the content, the headline, the lead and other running text beside the region
+are added.
 """
 
 from __future__ import annotations
@@ -43,6 +45,7 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 CONTENT_ROOTS = ("article", "main")
 #: Elements that can hold a region of several blocks.
 CONTAINERS = frozenset("article main section div td center body html".split())
+HEADLINES = ("h1", "h2")
 SIGMA = 1.5  # lines over which the ratio is smoothed
 NEARLY_ALL = 0.9
 RUNNING_TEXT = 12  # characters for each tag that sentences have and menus do not
@@ -66,7 +69,7 @@ class _Lines(HTMLParser):
 
     def end_line(self) -> None:
         if self.parts:
-            self.blocks.append((self.parts, tuple((tag, k) for tag, k, _ in self.open if tag in CONTAINERS), self.tags))
+            self.blocks.append((self.parts, tuple((tag, k) for tag, k, _ in self.open if tag in CONTAINERS or tag in HEADLINES), self.tags))
         self.parts, self.tags = [], 0
 
     def lines(self, lifted: tuple = ()) -> list[tuple[str, tuple, int]]:
@@ -183,19 +186,29 @@ def content_lines(html: str | None) -> list[str]:
     if not lines:
         return []
     dense = _dense(lines)
-    # Each dense line votes with its length for the elements around it; articles and main parts win over others.
+    headlines = {i for i, (_, around, _) in enumerate(lines) if around and around[-1][0] in HEADLINES}
+    # Each dense line votes with its length for the elements around it.
     votes: Counter = Counter()
     for (text, around, _), content in zip(lines, dense):
         if content:
             for element in around:
                 votes[element] += len(text)
     total = sum(len(text) for (text, _, _), content in zip(lines, dense) if content)
+    # Articles and main parts win if together they hold most of the dense text.
     roots = {e for e, n in votes.items() if e[0] in CONTENT_ROOTS}
-    if roots:
-        return [text for text, around, _ in lines if not roots.isdisjoint(around)]
+    in_roots = [not roots.isdisjoint(around) for _, around, _ in lines]
+    if 2 * sum(len(text) for (text, _, _), content, inside in zip(lines, dense, in_roots) if content and inside) > total:
+        return [text for (text, _, _), inside in zip(lines, in_roots) if inside]
     # Otherwise the innermost container of nearly all of the dense text is the region.
-    region = max((e for e, n in votes.items() if n >= NEARLY_ALL * total), key=lambda e: e[1], default=None)
-    return [text for (text, around, _), content in zip(lines, dense) if (region in around if region else content)]
+    region = max((e for e, n in votes.items() if e[0] in CONTAINERS and n >= NEARLY_ALL * total), key=lambda e: e[1], default=None)
+    if region is None:
+        return [text for (text, _, _), content in zip(lines, dense) if content]
+    inside = [region in around for _, around, _ in lines]
+    first = inside.index(True)
+    headline = next((i for i in range(first - 1, -1, -1) if i in headlines), first)
+    # Running text from the headline to the region, and dense running text elsewhere, belongs to it.
+    return [text for i, (text, _, tags) in enumerate(lines) if inside[i] or i == headline
+            or (dense[i] or headline < i < first) and len(text) >= RUNNING_TEXT * max(1, tags)]
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -19,8 +19,14 @@ from tripstar.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is in one of the labelled languages; texts without a letter go."""
-    judged = identify_languages(docs, learn_profiles(docs), lang_col="_lang", score_col="_score")
+    """Documents whose text is in one of the labelled languages; texts that are NULL or without a letter go.
+
+    If no document has a label, there is no language to compare with, and all others stay.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs, profiles, lang_col="_lang", score_col="_score")
     return judged.where(F.col("_lang") != UNDETERMINED).select(*docs.columns)
 
 

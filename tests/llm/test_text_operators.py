@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from tripstar.llm import decontamination as dec
 from tripstar.llm import secret_scan
 from tripstar.llm.language_id import identify_languages, learn_profiles
@@ -53,6 +54,12 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert learn_profiles(docs.limit(0)) == {}
 
 
+def test_documents_without_any_language_label_stay(spark):
+    texts = ["Some words.", "\u4e2d\u6587", "12 + 3", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()) == [0, 1]
+
+
 def test_secrets_equal_plain_searches():
     rng = random.Random(4)
     parts = ["password", "Token", "api_key", "apikey=", " = ", ": ", '"', "abc123XYZ", "AKIA", "ABCDEFGHIJ123456", "İK ſ",

@@ -431,7 +431,7 @@ class Warehouse:
         months = {month_start(start)} if start is not None and start == end else set()
         months |= {m for m in batch.month_sizes if m is not None}
         write_month_partitions(rejected, self.path("quarantine"), rejected.schema, sorted(months - found))
-        return self.spark.read.schema(rejected.schema).parquet(self.path("quarantine"))
+        return self.spark.read.schema(rejected.schema).parquet(self.path("quarantine")).select(*rejected.columns)
 
     def _empty_months(self, months: list[dt.date]) -> None:
         """Commit months that the files no longer have as empty ones."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripstar.llm import decontamination, license_scan, url_filter
 from tripstar.llm.exact_copies import mark_exact_copies
+from tripstar.llm.fill_in_middle import fill_in_middle, restored_text
 from tripstar.llm.language_id import identify_languages, learn_profiles
 from tripstar.llm.main_text import extract_main_text
 from tripstar.llm.near_duplicates import near_duplicate_components
@@ -120,3 +121,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
                         labels(names).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
                         F.coalesce(F.array_max(F.transform("licenses", lambda p: p["alike"])), F.lit(0.0)).alias("score"))
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document arranged for learning to fill in its middle, and the text restored from that."""
+    made = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return made.select("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars",
+                       digest(F.col("output")).alias("output_sha256"),
+                       digest(restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))

@@ -14,7 +14,8 @@ from hashlib import md5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators import cleaning, quality, routes, sampling, spatial
+from tripstar.operators import cleaning, nearest, quality, routes, sampling, spatial
+from tripstar.operators.address_matching import match_misspelt
 from tripstar.operators.geocoding import (GeocodeCache, geocode_addresses as _geocode_addresses,
                                           merge_geocode_cache, parse_geocode_responses as _parse,
                                           request_addresses)
@@ -317,6 +318,19 @@ def geocode_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _geocode_addresses(request_addresses(requests), _cache(spark, data_dir))
 
 
+def match_misspelt_addresses(spark: SparkSession, data_dir: str, max_errors: int = 2) -> DataFrame:
+    """Every request address without a cached point, with the known address that was probably meant."""
+    no_point = F.col("longitude").isNull() | F.col("latitude").isNull()
+    unknown = geocode_addresses(spark, data_dir).where(no_point).select("address", "query")
+    return match_misspelt(unknown, _cache(spark, data_dir).where(~no_point), max_errors)
+
+
+def geocodes_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geocoder answers that each request could have used when it was submitted."""
+    requests = read_trip_requests(spark, table_path(data_dir, "trip_requests"))
+    return estimates.answers_at_request_time(requests, parse_geocode_responses(spark, data_dir))
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_geocode_responses(spark, data_dir)
     return parsed.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()) \
@@ -328,6 +342,12 @@ def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.assign_zones(_points(spark, data_dir), _rings(spark, data_dir))
 
 
+def nearest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every geocoded point outside all zones with the nearest zone and its distance."""
+    outside = assign_zones(spark, data_dir).where("objectid IS NULL").select("response_id", "longitude", "latitude")
+    return nearest.nearest_zones(spark, outside, read_zone_shapes(spark, table_path(data_dir, "zone_shapes")))
+
+
 def points_in_several_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocoded points inside two or more zone rings."""
     return spatial.points_in_several_zones(_points(spark, data_dir), _rings(spark, data_dir))

@@ -10,7 +10,7 @@ from tests.compare import first_difference, rows_of_spark, rows_of_sql, same_mul
 from tripstar import jobs
 from tripstar.plans import star_sql
 
-TABLES = ["green_trips", "zone_lookup", "zone_shapes", "trip_requests"]
+TABLES = ["green_trips", "zone_lookup", "zone_shapes", "trip_requests", "geocode_responses"]
 
 CASES = [
     ("month_row_counts", star_sql.MONTH_ROW_COUNTS_SQL, 0),
@@ -50,6 +50,9 @@ CASES = [
     ("zone_fleet_balance", star_sql.ZONE_FLEET_BALANCE_SQL, 0),
     ("route_hour_history", star_sql.ROUTE_HOUR_HISTORY_SQL, 0),
     ("estimate_accuracy_by_month", star_sql.ESTIMATE_ACCURACY_BY_MONTH_SQL, 0),
+    ("revenue_with_margins", star_sql.REVENUE_WITH_MARGINS_SQL, 2),
+    ("zone_neighbours", star_sql.ZONE_NEIGHBOURS_SQL, 0),
+    ("geocodes_at_request_time", star_sql.GEOCODES_AT_REQUEST_TIME_SQL, 0),
 ]
 
 
@@ -63,3 +66,14 @@ def test_job_matches_reference_sql(spark, data_root, folder, name, sql, ordered)
     if ordered:
         # Order is fixed on the sort keys; rows tied on them may come in any order.
         assert [r[:ordered] for r in got] == [r[:ordered] for r in want]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drift_is_near_the_exact_distance(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    exact = {(m, c): d for m, c, d in rows_of_sql(star_sql.MONTH_DRIFT_SQL, data_dir, TABLES)}
+    found = jobs.month_drift(spark, data_dir).collect()
+    months = {r["source_month"] for r in found}
+    assert len(found) == len(months) * len({r["column_name"] for r in found}) == 107 * 16
+    for row in found:
+        assert abs(row["distance"] - exact.get((row["source_month"], row["column_name"]), 0)) <= 0.005, row

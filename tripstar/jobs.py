@@ -14,7 +14,7 @@ from hashlib import md5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators import cleaning, nearest, quality, routes, sampling, spatial
+from tripstar.operators import borders, cleaning, drift, nearest, quality, routes, sampling, spatial
 from tripstar.operators.address_matching import match_misspelt
 from tripstar.operators.geocoding import (GeocodeCache, geocode_addresses as _geocode_addresses,
                                           merge_geocode_cache, parse_geocode_responses as _parse,
@@ -121,6 +121,11 @@ def load_audit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit(star(spark, data_dir))
 
 
+def month_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric column's values moved from one monthly file to the next."""
+    return drift.month_drift(star(spark, data_dir).raw)
+
+
 # ---- integrity checks ----
 
 def _all_dims(s: StarFromFiles) -> dict[str, DataFrame]:
@@ -201,6 +206,12 @@ def monthly_trip_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_trip_kpis(s.fact, s.datetime_dim)
 
 
+def revenue_with_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full revenue estimated from the half sample, with a 95% margin of error."""
+    s = star(spark, data_dir)
+    return reports.revenue_with_margins(s.sampled, sampling.month_row_counts(s.raw))
+
+
 def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative, zero and missing durations per month."""
     return reports.duration_anomalies(star(spark, data_dir).fact)
@@ -293,6 +304,11 @@ def zone_reference_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.zone_reference_mismatch(scan_zone_lookup(spark, data_dir), _rings(spark, data_dir))
 
 
+def zone_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones that border each other, and for how long."""
+    return borders.zone_neighbours(read_zone_shapes(spark, table_path(data_dir, "zone_shapes")))
+
+
 def zone_ids_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone name to the id of its first shape."""
     return spatial.zone_ids_by_name(_rings(spark, data_dir))

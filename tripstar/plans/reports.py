@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.functions.keys import route_ends
+from tripstar.functions.keys import route_ends, to_money
+from tripstar.operators.cleaning import reject_reason
 from tripstar.schemas import MONEY_SUM
 
 
@@ -233,3 +234,26 @@ def zone_fleet_balance(fact: DataFrame, zones: DataFrame) -> DataFrame:
     return counts.join(names, "location_id", "left").select(
         "location_id", "weekday", "hour", "zone", "borough", "pickups", "dropoffs",
         (F.col("dropoffs") - F.col("pickups")).alias("net_arrivals"))
+
+
+def revenue_with_margins(sampled: DataFrame, month_counts: DataFrame) -> DataFrame:
+    """Full revenue per month, year and overall as the half sample suggests, with a 95% margin of error.
+
+    month_counts holds raw_rows and rows_kept per source_month. A month's sample
+    is drawn without putting records back, hence the correction by the share
+    that it holds. Records that cleaning removes count as an amount of 0.
+    """
+    loaded = F.when(reject_reason().isNull(), to_money("total_amount").cast("double"))
+    months = sampled.where("source_month IS NOT NULL").select("source_month", F.coalesce(loaded, F.lit(0.0)).alias("amount")) \
+        .groupBy("source_month").agg(F.sum("amount").alias("total"), F.var_samp("amount").alias("variance")) \
+        .join(month_counts, "source_month")
+    raw, kept = F.col("raw_rows"), F.col("rows_kept")
+    months = months.select(
+        F.year("source_month").alias("trip_year"), F.month("source_month").alias("trip_month"),
+        (raw / kept * F.col("total")).alias("estimated_total"),
+        (raw * raw * (1 - kept / raw) * F.coalesce(F.when(kept > 1, F.col("variance")), F.lit(0.0)) / kept).alias("error_squared"))
+    levels = months.rollup("trip_year", "trip_month").agg(
+        F.sum("estimated_total").alias("estimated_total"), F.sqrt(F.sum("error_squared")).alias("standard_error"))
+    margin = 1.96 * F.col("standard_error")
+    return levels.select("*", (F.col("estimated_total") - margin).alias("low"), (F.col("estimated_total") + margin).alias("high")) \
+        .orderBy(F.asc_nulls_last("trip_year"), F.asc_nulls_last("trip_month"))

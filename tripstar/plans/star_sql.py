@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the load transform, checks and reports return.
 
 Each constant is a self-contained query over tables registered under their
-own names (green_trips, zone_lookup, zone_shapes, trip_requests). It is written the direct way (a full
+own names (green_trips, zone_lookup, zone_shapes, trip_requests, geocode_responses). It is written the direct way (a full
 window per month, joins without pre-aggregation) and serves as an
 independent statement of the results in tests; the Spark jobs compute the
 same rows with plans built for scale.
@@ -427,3 +427,74 @@ SELECT source_month, count(*) AS trips, count(*) FILTER (WHERE earlier > 0) AS t
        avg(abs(duration_estimate - CAST(duration AS DOUBLE))) AS mae_duration_minutes,
        avg(abs(price_estimate - CAST(price AS DOUBLE))) AS mae_price
 FROM replayed GROUP BY source_month"""
+
+
+REVENUE_WITH_MARGINS_SQL = "WITH " + CLEAN_TRIPS_CTE + """, amounts AS (
+  SELECT source_month, CASE WHEN reason IS NULL AND NOT isnan(total_amount)
+                            THEN CAST(coalesce(TRY_CAST(total_amount AS DECIMAL(18,4)), 0) AS DOUBLE) ELSE 0 END AS amount
+  FROM flagged
+), months AS (
+  SELECT source_month, any_value(r.records) AS raw, CAST(count(*) AS DOUBLE) AS kept, sum(amount) AS total,
+         coalesce(var_samp(amount), 0) AS variance
+  FROM amounts JOIN (SELECT source_month, CAST(count(*) AS DOUBLE) AS records FROM raw GROUP BY 1) r USING (source_month)
+  GROUP BY source_month
+), levels AS (
+  SELECT year(source_month) AS trip_year, month(source_month) AS trip_month, sum(raw / kept * total) AS estimated_total,
+         sqrt(sum(raw * raw * (1 - kept / raw) * variance / kept)) AS standard_error
+  FROM months GROUP BY ROLLUP (year(source_month), month(source_month))
+)
+SELECT *, estimated_total - 1.96 * standard_error AS low, estimated_total + 1.96 * standard_error AS high
+FROM levels ORDER BY trip_year NULLS LAST, trip_month NULLS LAST"""
+
+ZONE_NEIGHBOURS_SQL = """
+WITH rings AS (
+  SELECT TRY_CAST(location_id AS INT) AS zone, unnest(flatten(the_geom.coordinates)) AS ring FROM zone_shapes
+), corners AS (
+  SELECT zone, ring, unnest(range(1, len(ring))) AS i FROM rings WHERE zone IS NOT NULL
+), ends AS (
+  SELECT zone, ring[i] AS a, ring[i + 1] AS b FROM corners
+), edges AS (
+  SELECT DISTINCT zone, least(a, b) AS a, greatest(a, b) AS b FROM ends
+  WHERE a <> b AND a[1] + a[2] + b[1] + b[2] IS NOT NULL
+)
+SELECT x.zone AS zone_a, y.zone AS zone_b,
+       sum(111.2 * sqrt(pow((x.a[1] - x.b[1]) * cos(radians((x.a[2] + x.b[2]) / 2)), 2) + pow(x.a[2] - x.b[2], 2))) AS border_km
+FROM edges x JOIN edges y ON x.a = y.a AND x.b = y.b AND x.zone < y.zone GROUP BY 1, 2"""
+
+MONTH_DRIFT_SQL = "WITH " + SAMPLED_TRIPS_CTE + """, numbers AS (
+  UNPIVOT (SELECT source_month, COLUMNS(c -> c NOT IN ('row_key', 'source_file', 'source_month', 'store_and_fwd_flag',
+                                                     'lpep_pickup_datetime', 'lpep_dropoff_datetime'))::DOUBLE FROM raw)
+  ON COLUMNS(* EXCLUDE source_month) INTO NAME column_name VALUE x
+), months AS (
+  SELECT source_month, CAST(count(*) AS DOUBLE) AS records, lag(source_month) OVER (ORDER BY source_month) AS earlier,
+         lag(CAST(count(*) AS DOUBLE)) OVER (ORDER BY source_month) AS earlier_records
+  FROM raw WHERE source_month IS NOT NULL GROUP BY source_month
+), shares AS (
+  SELECT m.source_month, column_name, x, 1 / records AS share FROM months m JOIN numbers n ON n.source_month = m.source_month
+  UNION ALL
+  SELECT m.source_month, column_name, x, -1 / earlier_records FROM months m JOIN numbers n ON n.source_month = m.earlier
+), sums AS (
+  SELECT source_month, column_name, x, sum(share) AS share FROM shares WHERE NOT isnan(x) GROUP BY ALL
+), apart AS (
+  SELECT source_month, column_name, abs(sum(share) OVER (PARTITION BY source_month, column_name ORDER BY x)) AS d FROM sums
+)
+SELECT source_month, column_name, max(d) AS distance FROM apart JOIN months USING (source_month)
+WHERE earlier IS NOT NULL GROUP BY ALL"""
+
+GEOCODES_AT_REQUEST_TIME_SQL = """
+WITH usable AS (
+  SELECT query, response_id, fetched_at, TRY_CAST(body->>'$.addresses[0].longitude' AS DOUBLE) AS longitude,
+         TRY_CAST(body->>'$.addresses[0].latitude' AS DOUBLE) AS latitude
+  FROM (SELECT * FROM geocode_responses WHERE json_valid(body)) WHERE json_array_length(body, '$.addresses') >= 1
+), asked AS (
+  SELECT DISTINCT request_id, submitted_at, replace(replace(pickup_address, ' ', '+'), ',', '') AS pickup,
+         replace(replace(dropoff_address, ' ', '+'), ',', '') AS dropoff FROM trip_requests
+), known AS (
+  SELECT request_id, a.query, last(u ORDER BY fetched_at, response_id) AS answer
+  FROM (SELECT request_id, submitted_at, unnest([pickup, dropoff]) AS query FROM asked) a
+  JOIN usable u ON u.query = a.query AND u.fetched_at <= a.submitted_at GROUP BY 1, 2
+)
+SELECT asked.request_id, submitted_at, p.answer.response_id, p.answer.longitude, p.answer.latitude,
+       d.answer.response_id, d.answer.longitude, d.answer.latitude
+FROM asked LEFT JOIN known p ON p.request_id = asked.request_id AND p.query = pickup
+           LEFT JOIN known d ON d.request_id = asked.request_id AND d.query = dropoff"""

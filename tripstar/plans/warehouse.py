@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from tripstar.codes import CODE_DIMENSIONS
 from tripstar.functions.dates import first_of_month
 from tripstar.operators import quality
+from tripstar.operators.deliveries import changed_records
 from tripstar.operators.sampling import month_row_counts
 from tripstar.operators.star import build_code_dims, build_datetime_dim
 from tripstar.plans.star_build import StarFromFiles
@@ -41,7 +42,7 @@ from tripstar.schemas import (DATETIME_DIM_COLUMNS, DATETIME_DIM_SCHEMA, LOAD_SU
                               LOCATION_DIM_SCHEMA, MONEY_SUM, TRIP_FACT_COLUMNS,
                               TRIP_FACT_SCHEMA)
 from tripstar.session import stored
-from tripstar.sources.trips import month_start
+from tripstar.sources.trips import month_start, scan_trip_months
 
 PARTITIONED = {"trip_fact": TRIP_FACT_SCHEMA, "datetime_dim": DATETIME_DIM_SCHEMA}
 COMMITS_SCHEMA = T.StructType([
@@ -458,6 +459,22 @@ class Warehouse:
         self.write_quarantine(m, m)
         return self.read("trip_fact").where(F.col("source_month") == F.lit(m))
 
+    def take_delivery(self, trips_path: str) -> DataFrame:
+        """Go over to a republished delivery of the trip files; the records that it changed.
+
+        Only loaded months with a changed record are loaded again, each of them
+        whole. They are marked as open first, so `resume` finishes a stopped run.
+        """
+        old, new = (scan_trip_months(self.spark, path) for path in (self.trips_path, trips_path))
+        changed = stored(self.spark, changed_records(self.spark, old, new), "changed-records")
+        self.trips_path = trips_path
+        months = sorted({r["source_month"] for r in changed.select("source_month").distinct().collect()} & self.committed_months())
+        if months:
+            self._mark(months, False)
+            if gone := sorted(set(months) - set(self.load_months(months[0], months[-1], months))):
+                self._empty_months(gone)
+        return changed
+
     def resume(self, start, end) -> DataFrame:
         """Finish a stopped backfill or reload: load the months of the range that are not committed.
 

@@ -74,6 +74,6 @@ def test_drift_is_near_the_exact_distance(spark, data_root, folder):
     exact = {(m, c): d for m, c, d in rows_of_sql(star_sql.MONTH_DRIFT_SQL, data_dir, TABLES)}
     found = jobs.month_drift(spark, data_dir).collect()
     months = {r["source_month"] for r in found}
-    assert len(found) == len(months) * len({r["column_name"] for r in found}) == 107 * 16
+    assert len(found) == len(months) * len({r["column_name"] for r in found}) == 107 * 17
     for row in found:
         assert abs(row["distance"] - exact.get((row["source_month"], row["column_name"]), 0)) <= 0.005, row

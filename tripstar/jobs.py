@@ -162,8 +162,7 @@ def load_gate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_cube_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue over the cube of pickup year and month."""
-    s = star(spark, data_dir)
-    return reports.revenue_cube_by_month(s.fact, s.datetime_dim)
+    return reports.revenue_cube_by_month(star(spark, data_dir).fact)
 
 
 def revenue_cube_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +185,7 @@ def tips_by_payment_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per pickup month and borough."""
     s = star(spark, data_dir)
-    return reports.revenue_by_borough_month(s.fact, s.datetime_dim, s.location_dim)
+    return reports.revenue_by_borough_month(s.fact, None, s.location_dim)
 
 
 def denormalized_trip_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,8 +201,7 @@ def denormalized_trip_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trip_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trips, revenue and mean duration, distance and tip."""
-    s = star(spark, data_dir)
-    return reports.monthly_trip_kpis(s.fact, s.datetime_dim)
+    return reports.monthly_trip_kpis(star(spark, data_dir).fact)
 
 
 def revenue_with_margins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,16 +60,16 @@ def sample_cuts(df: DataFrame, by: str, key: str, seed: int, drop_fraction: floa
 
 def exact_downsample(df: DataFrame, by: str = "source_month", key: str = "row_key",
                      seed: int = 42, drop_fraction: float = 0.5,
-                     bucket_digits: int = BUCKET_DIGITS) -> DataFrame:
+                     bucket_digits: int = BUCKET_DIGITS, cuts: DataFrame | None = None) -> DataFrame:
     """Remove exactly floor(n * drop_fraction) rows of each `by` group, seeded.
 
     `key` is never NULL, and rows sharing it must be identical copies (which
     copy survives then does not matter). Returns the kept rows with the
-    input's columns.
+    input's columns. `cuts` are those of `sample_cuts`, if they are known.
     """
     if drop_fraction <= 0:
         return df
-    found = sample_cuts(df, by, key, seed, drop_fraction, bucket_digits)
+    found = sample_cuts(df, by, key, seed, drop_fraction, bucket_digits) if cuts is None else cuts
     rows = found.collect()  # one per group
     cuts = F.broadcast(df.sparkSession.createDataFrame(rows, found.schema))
     digest = sample_digest(key, seed)

@@ -45,11 +45,21 @@ def _cube_with_total(pre: DataFrame, keys: list[str], measure: str,
     return out.orderBy(*[F.asc_nulls_last(o) for o in out_keys])
 
 
-def revenue_cube_by_month(fact: DataFrame, datetime_dim: DataFrame) -> DataFrame:
+def _with_pickup_month(per_key: DataFrame, datetime_dim: DataFrame | None) -> DataFrame:
+    """Rows per datetime_id with pickup_year and pickup_month.
+
+    Without a stored dimension the dates are read from the key, which names
+    them, rather than from a dimension built by another pass over the trips.
+    """
+    if datetime_dim is not None:
+        return per_key.join(datetime_dim.select("datetime_id", "pickup_year", "pickup_month"), "datetime_id")
+    pickup = F.to_date(F.substring("datetime_id", 1, 10), "yyyy-MM-dd")
+    return per_key.withColumns({"pickup_year": F.year(pickup), "pickup_month": F.month(pickup)})
+
+
+def revenue_cube_by_month(fact: DataFrame, datetime_dim: DataFrame | None = None) -> DataFrame:
     """Revenue over the cube of pickup year and month, NULLs (subtotals) last."""
-    per_key = fact.groupBy("datetime_id").agg(F.sum("total_amount").alias("amount"))
-    joined = per_key.join(datetime_dim.select("datetime_id", "pickup_year", "pickup_month"),
-                          "datetime_id")
+    joined = _with_pickup_month(fact.groupBy("datetime_id").agg(F.sum("total_amount").alias("amount")), datetime_dim)
     return _cube_with_total(joined, ["pickup_year", "pickup_month"], "amount",
                             ["trip_year", "trip_month"], "total_transaction_amount")
 
@@ -83,14 +93,13 @@ def tips_by_payment_label(fact: DataFrame, payment_dim: DataFrame) -> DataFrame:
             .orderBy(F.desc("num_trips"), F.asc("payment_type")))
 
 
-def revenue_by_borough_month(fact: DataFrame, datetime_dim: DataFrame,
+def revenue_by_borough_month(fact: DataFrame, datetime_dim: DataFrame | None,
                              location_dim: DataFrame) -> DataFrame:
     """Trips and revenue per pickup month and pickup borough."""
     per_key = fact.groupBy("datetime_id", "location_id").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("amount"))
-    joined = (per_key
-              .join(datetime_dim.select("datetime_id", "pickup_year", "pickup_month"), "datetime_id")
-              .join(location_dim.select("location_id", "pickup_borough"), "location_id"))
+    joined = _with_pickup_month(per_key, datetime_dim) \
+        .join(location_dim.select("location_id", "pickup_borough"), "location_id")
     return (joined.groupBy("pickup_year", "pickup_month", "pickup_borough")
                   .agg(F.sum("trips").cast("long").alias("trips"),
                        F.sum("amount").cast(MONEY_SUM).alias("total_transaction_amount")))
@@ -118,16 +127,14 @@ def month_contents(months: DataFrame, fact: DataFrame, datetime_dim: DataFrame)
     return months.join(held, "source_month", "left").fillna(0, ["fact_rows", "datetime_rows"])
 
 
-def monthly_trip_kpis(fact: DataFrame, datetime_dim: DataFrame) -> DataFrame:
+def monthly_trip_kpis(fact: DataFrame, datetime_dim: DataFrame | None = None) -> DataFrame:
     """Trips, revenue and mean duration, distance and tip per pickup month."""
     per_key = fact.groupBy("datetime_id").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("amount"),
         F.sum("trip_duration_minutes").alias("dur_sum"), F.count("trip_duration_minutes").alias("dur_n"),
         F.sum("trip_distance").alias("dist_sum"), F.count("trip_distance").alias("dist_n"),
         F.sum("tip_amount").alias("tip_sum"), F.count("tip_amount").alias("tip_n"))
-    joined = per_key.join(datetime_dim.select("datetime_id", "pickup_year", "pickup_month"),
-                          "datetime_id")
-    by_month = joined.groupBy("pickup_year", "pickup_month").agg(
+    by_month = _with_pickup_month(per_key, datetime_dim).groupBy("pickup_year", "pickup_month").agg(
         F.sum("trips").cast("long").alias("trips"),
         F.sum("amount").cast(MONEY_SUM).alias("total_transaction_amount"),
         *[F.try_divide(F.sum(f"{m}_sum").cast("double"), F.sum(f"{m}_n")).alias(name)

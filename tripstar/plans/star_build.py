@@ -9,14 +9,17 @@ does not need).
 from __future__ import annotations
 
 from functools import cached_property
+from hashlib import md5
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.operators.cleaning import clean_trips, rejected_trips
-from tripstar.operators.sampling import exact_downsample, month_row_counts
+from tripstar.operators.sampling import exact_downsample, month_row_counts, sample_cuts
 from tripstar.operators.star import (build_code_dims, build_datetime_dim,
                                      build_location_dim, build_trip_fact)
+from tripstar.session import scratch_root
 from tripstar.sources.trips import scan_trip_months
 from tripstar.sources.zones import scan_zone_lookup
 
@@ -50,10 +53,34 @@ class StarFromFiles:
         return {r["source_month"]: r["raw_rows"]
                 for r in month_row_counts(self.raw).select("source_month", "raw_rows").collect()}
 
+    @cached_property
+    def sample_cuts(self) -> DataFrame:
+        """Where each month's sample is cut, one row per month.
+
+        A cut depends on the month's file alone. So cuts are saved under the
+        state of the files (path, time and size of each) and found there by all
+        later jobs, which then read the records once.
+        """
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.trips_path) \
+            .select("path", F.col("modificationTime").cast("string"), "length")
+        state = sorted(map(tuple, files.collect())), str(self.start), str(self.end), sorted(map(str, self.months or [])), \
+            self.seed, self.drop_fraction
+        path = f"{scratch_root(self.spark)}/sample-cuts-{md5(repr(state).encode()).hexdigest()}"
+        cuts = sample_cuts(self.raw, "source_month", "row_key", self.seed, self.drop_fraction)
+        try:
+            saved = self.spark.read.schema(cuts.schema).parquet(path)
+            if not saved.isEmpty():
+                return saved
+        except AnalysisException:  # none are saved
+            pass
+        # One file, which appears whole or not at all.
+        cuts.coalesce(1).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(cuts.schema).parquet(path)
+
     @cached_property
     def sampled(self) -> DataFrame:
-        return exact_downsample(self.raw, "source_month", "row_key",
-                                self.seed, self.drop_fraction)
+        return exact_downsample(self.raw, "source_month", "row_key", self.seed, self.drop_fraction,
+                                cuts=self.sample_cuts if self.drop_fraction > 0 else None)
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -462,7 +462,7 @@ SELECT x.zone AS zone_a, y.zone AS zone_b,
 FROM edges x JOIN edges y ON x.a = y.a AND x.b = y.b AND x.zone < y.zone GROUP BY 1, 2"""
 
 MONTH_DRIFT_SQL = "WITH " + SAMPLED_TRIPS_CTE + """, numbers AS (
-  UNPIVOT (SELECT source_month, COLUMNS(c -> c NOT IN ('row_key', 'source_file', 'source_month', 'store_and_fwd_flag',
+  UNPIVOT (SELECT source_month, COLUMNS(lambda c: c NOT IN ('row_key', 'source_file', 'source_month', 'store_and_fwd_flag',
                                                      'lpep_pickup_datetime', 'lpep_dropoff_datetime'))::DOUBLE FROM raw)
   ON COLUMNS(* EXCLUDE source_month) INTO NAME column_name VALUE x
 ), months AS (

@@ -7,7 +7,9 @@ the four code dimensions are small unpartitioned tables.
 Loads follow one protocol, whether a backfill, an increment, a reload or a
 file stream calls them:
 
-1. the months are read, sampled and cleaned in one plan (no per-month loop);
+1. the months are read, sampled and cleaned in one plan (no per-month loop),
+   and the facts are staged on shared storage, so that a lost executor costs
+   its own tasks only;
 2. all integrity checks run on the batch before anything is written, and a
    violation aborts the load with nothing written;
 3. the months are marked as open, trip_fact and then datetime_dim are
@@ -25,7 +27,6 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,7 +42,7 @@ from tripstar.schemas import (DATETIME_DIM_COLUMNS, DATETIME_DIM_SCHEMA, LOAD_SU
                               LOAD_SUMMARY_SCHEMA,
                               LOCATION_DIM_SCHEMA, MONEY_SUM, TRIP_FACT_COLUMNS,
                               TRIP_FACT_SCHEMA)
-from tripstar.session import stored
+from tripstar.session import staged, stored
 from tripstar.sources.trips import month_start, scan_trip_months
 
 PARTITIONED = {"trip_fact": TRIP_FACT_SCHEMA, "datetime_dim": DATETIME_DIM_SCHEMA}
@@ -320,9 +321,8 @@ class Warehouse:
         self._month_sizes.update({m: n for m, n in batch.month_sizes.items() if m is not None})
         if not present:
             return []
-        fact = batch.fact.persist(StorageLevel.MEMORY_AND_DISK)
-        dates = build_datetime_dim(fact).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with staged(self.spark, batch.fact, "staged-facts") as fact, \
+                staged(self.spark, build_datetime_dim(fact), "staged-dates") as dates:
             self._gate(fact, dates)
             loaded = {r["source_month"] for r in dates.select("source_month").distinct().collect()}
             empty = sorted(set(present) - loaded)
@@ -332,9 +332,6 @@ class Warehouse:
                 return sorted(present)
             self._write_months("datetime_dim", dates, empty)
             self._mark(present, True, batch_name)
-        finally:
-            fact.unpersist()
-            dates.unpersist()
         return sorted(present)
 
     def _gate(self, fact: DataFrame, dates: DataFrame) -> None:

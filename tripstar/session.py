@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,3 +71,15 @@ def stored(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
     path = fresh_folder(spark, kind)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame, kind: str) -> Iterator[DataFrame]:
+    """The rows as `stored` gives them, for use inside a with block; the new folder is removed after it."""
+    path = fresh_folder(spark, kind)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

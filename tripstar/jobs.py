@@ -19,7 +19,7 @@ from tripstar.operators.address_matching import match_misspelt
 from tripstar.operators.geocoding import (GeocodeCache, geocode_addresses as _geocode_addresses,
                                           merge_geocode_cache, parse_geocode_responses as _parse,
                                           request_addresses)
-from tripstar.plans import demand, estimates, model, reports
+from tripstar.plans import demand, estimates, every_request, model, new_routes, reports
 from tripstar.plans.route_history import RouteHistory
 from tripstar.plans.star_build import StarFromFiles
 from tripstar.plans.warehouse import Warehouse, load_audit, missing_months
@@ -369,6 +369,12 @@ def points_in_several_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- estimates ----
 
+def estimate_new_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration and price estimates for every pair of zones, made without the pair's own trips."""
+    s = star(spark, data_dir)
+    return new_routes.estimate_new_routes(s.fact, s.zones, _rings(spark, data_dir))
+
+
 def request_pickup_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours since midnight of each request's pickup time."""
     return estimates.request_pickup_hours(
@@ -382,6 +388,15 @@ def estimate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.estimate_trips(requests, _cache(spark, data_dir), _rings(spark, data_dir), stats)
 
 
+def answer_all_requests(spark: SparkSession, data_dir: str, most_km: float = every_request.MOST_KM) -> DataFrame:
+    """An estimate for every request with two addresses that can be placed, misspelt or not, on old and new routes."""
+    requests = read_trip_requests(spark, table_path(data_dir, "trip_requests"))
+    s = star(spark, data_dir)
+    return every_request.answer_all_requests(
+        spark, requests, _cache(spark, data_dir), read_zone_shapes(spark, table_path(data_dir, "zone_shapes")),
+        new_routes.estimate_new_routes(s.fact, s.zones, _rings(spark, data_dir)), routes.route_history_stats(s.fact), most_km)
+
+
 def estimate_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per estimate outcome."""
     return estimates.estimate_status_summary(estimate_trips(spark, data_dir))

@@ -51,6 +51,7 @@ CASES = [
     ("route_hour_history", star_sql.ROUTE_HOUR_HISTORY_SQL, 0),
     ("estimate_accuracy_by_month", star_sql.ESTIMATE_ACCURACY_BY_MONTH_SQL, 0),
     ("revenue_with_margins", star_sql.REVENUE_WITH_MARGINS_SQL, 2),
+    ("peak_trips_in_progress", star_sql.PEAK_TRIPS_IN_PROGRESS_SQL, 0),
     ("zone_neighbours", star_sql.ZONE_NEIGHBOURS_SQL, 0),
     ("geocodes_at_request_time", star_sql.GEOCODES_AT_REQUEST_TIME_SQL, 0),
 ]

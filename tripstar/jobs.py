@@ -14,7 +14,7 @@ from hashlib import md5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators import borders, cleaning, drift, nearest, quality, routes, sampling, spatial
+from tripstar.operators import borders, cleaning, drift, nearest, occupancy, quality, routes, sampling, spatial
 from tripstar.operators.address_matching import match_misspelt
 from tripstar.operators.geocoding import (GeocodeCache, geocode_addresses as _geocode_addresses,
                                           merge_geocode_cache, parse_geocode_responses as _parse,
@@ -237,6 +237,14 @@ def zone_fleet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zone_fleet_balance(s.fact, s.zones)
 
 
+def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most trips under way at one moment, from all records rather than half of them."""
+    kept = star(spark, data_dir).raw.where(cleaning.reject_reason().isNull())
+    trips = kept.select("row_key", "lpep_pickup_datetime", "lpep_dropoff_datetime").distinct()
+    return occupancy.daily_peaks(trips, "lpep_pickup_datetime", "lpep_dropoff_datetime").select(
+        F.col("date").alias("trip_date"), F.col("started").alias("trips"), F.col("peak").alias("peak_trips"), "peak_at")
+
+
 def approx_distinct_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct directed routes travelled per month."""
     return reports.approx_distinct_routes_by_month(star(spark, data_dir).fact)

@@ -63,19 +63,20 @@ class StarFromFiles:
         """
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.trips_path) \
             .select("path", F.col("modificationTime").cast("string"), "length")
-        state = sorted(map(tuple, files.collect())), str(self.start), str(self.end), sorted(map(str, self.months or [])), \
-            self.seed, self.drop_fraction
-        path = f"{scratch_root(self.spark)}/sample-cuts-{md5(repr(state).encode()).hexdigest()}"
+        state = sorted(map(tuple, files.collect())), self.seed, self.drop_fraction
+        path = lambda *part: f"{scratch_root(self.spark)}/sample-cuts-{md5(repr((state, part)).encode()).hexdigest()}"
+        own = path(str(self.start), str(self.end), sorted(map(str, self.months or [])))
         cuts = sample_cuts(self.raw, "source_month", "row_key", self.seed, self.drop_fraction)
-        try:
-            saved = self.spark.read.schema(cuts.schema).parquet(path)
-            if not saved.isEmpty():
-                return saved
-        except AnalysisException:  # none are saved
-            pass
+        for known in (path(str(None), str(None), []), own):  # those of all months, or of these
+            try:
+                saved = self.spark.read.schema(cuts.schema).parquet(known)
+                if not saved.isEmpty():
+                    return saved
+            except AnalysisException:  # none are saved
+                pass
         # One file, which appears whole or not at all.
-        cuts.coalesce(1).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(cuts.schema).parquet(path)
+        cuts.coalesce(1).write.mode("overwrite").parquet(own)
+        return self.spark.read.schema(cuts.schema).parquet(own)
 
     @cached_property
     def sampled(self) -> DataFrame:

@@ -498,3 +498,15 @@ SELECT asked.request_id, submitted_at, p.answer.response_id, p.answer.longitude,
        d.answer.response_id, d.answer.longitude, d.answer.latitude
 FROM asked LEFT JOIN known p ON p.request_id = asked.request_id AND p.query = pickup
            LEFT JOIN known d ON d.request_id = asked.request_id AND d.query = dropoff"""
+
+
+PEAK_TRIPS_IN_PROGRESS_SQL = "WITH " + CLEAN_TRIPS_CTE.replace("FROM sampled\n", "FROM raw\n") + """, trips AS (
+  SELECT DISTINCT row_key, lpep_pickup_datetime AS a, lpep_dropoff_datetime AS b FROM flagged
+  WHERE reason IS NULL AND lpep_pickup_datetime < lpep_dropoff_datetime
+), moments AS (
+  SELECT a AS moment FROM trips UNION SELECT date_trunc('day', a) FROM trips
+), counted AS (
+  SELECT moment, count(row_key) AS open FROM moments LEFT JOIN trips ON a <= moment AND moment < b GROUP BY moment
+)
+SELECT CAST(moment AS DATE), any_value(started), max(open), arg_max(moment, (open, -epoch_us(moment)))
+FROM counted JOIN (SELECT CAST(a AS DATE) AS d, count(*) AS started FROM trips GROUP BY 1) ON d = CAST(moment AS DATE) GROUP BY 1"""

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import ZONE_SCHEMA, raw_frame, trip, write_trips
+from tripstar import jobs
 from tripstar.operators.star import build_location_dim
-from tripstar.plans.reports import month_contents
+from tripstar.plans.reports import month_contents, monthly_trip_kpis
 from tripstar.plans.route_history import RouteHistory
 from tripstar.plans.star_build import StarFromFiles
 from tripstar.plans.warehouse import LoadRejected, Warehouse
@@ -342,3 +343,19 @@ def test_a_month_filter_in_warehouse_sql_prunes_partitions(spark, setup, capsys)
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(source_month" in plan and "2022-01-01" in plan
     assert df.first()["n"] == wh.read("trip_fact").where(F.col("source_month") == dt.date(2022, 1, 1)).count()
+
+
+def test_streamed_route_averages_and_revenue_equal_the_batch_reports(spark, setup):
+    trips, _ = setup
+    fact = StarFromFiles(spark, trips).fact
+    averages = loads.stream_route_history(spark, trips, RouteHistory(spark, fresh_folder(spark, "history")), fresh_folder(spark, "cp"))
+    assert set(map(tuple, averages.collect())) == set(map(tuple, routes.route_history_stats(fact).collect()))
+    revenue = loads.stream_monthly_revenue(spark, trips, fresh_folder(spark, "revenue"), fresh_folder(spark, "cp"))
+    assert set(map(tuple, revenue.collect())) == {tuple(r)[:4] for r in monthly_trip_kpis(fact).collect()}
+
+
+def test_first_load_of_a_data_folder(spark, sf0001):
+    counts = {r["table_name"]: r["row_count"] for r in jobs.full_initial_load(spark, sf0001).collect()}
+    s = jobs.star(spark, sf0001)
+    assert counts == {"trip_fact": s.fact.count(), "datetime_dim": s.datetime_dim.count(), "location_dim": 265 ** 2,
+                      "vendor_dim": 3, "ratecode_dim": 7, "payment_dim": 7, "trip_dim": 3}

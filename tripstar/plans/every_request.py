@@ -56,7 +56,9 @@ def answer_all_requests(spark: SparkSession, requests: DataFrame, cache: DataFra
         .join(end("pickup"), "pickup_address", "left").join(end("dropoff"), "dropoff_address", "left")
     ids = [F.col("pickup_location_id"), F.col("dropoff_location_id")]
     both = ~F.isnull(ids[0]) & ~F.isnull(ids[1])
-    located = located.withColumns({"zone_a": F.when(both, F.least(*ids)), "zone_b": F.when(both, F.greatest(*ids))})
+    # Requests without a route get numbers that no zone has, many of them, so that they don't all meet in one task.
+    none = -1 - F.pmod(F.xxhash64("request_id"), F.lit(1000)).cast("int")
+    located = located.withColumns({"zone_a": F.when(both, F.least(*ids)).otherwise(none), "zone_b": F.when(both, F.greatest(*ids)).otherwise(none)})
     own = history.select("zone_a", "zone_b", F.struct("avg_duration_minutes", "avg_price").alias("own"))
     learned = routes.select("zone_a", "zone_b", "estimated_duration_minutes", "estimated_price")
     found = located.join(own, ["zone_a", "zone_b"], "left").join(learned, ["zone_a", "zone_b"], "left")

@@ -19,6 +19,7 @@ from tripstar.operators.address_matching import match_misspelt
 from tripstar.operators.geocoding import (GeocodeCache, geocode_addresses as _geocode_addresses,
                                           merge_geocode_cache, parse_geocode_responses as _parse,
                                           request_addresses)
+from tripstar.operators.simplify import simplify_boundaries
 from tripstar.plans import demand, estimates, every_request, model, new_routes, reports
 from tripstar.plans.route_history import RouteHistory
 from tripstar.plans.star_build import StarFromFiles
@@ -315,6 +316,11 @@ def zone_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return borders.zone_neighbours(read_zone_shapes(spark, table_path(data_dir, "zone_shapes")))
 
 
+def simplify_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boundary points needed to draw the zones, with the same border for neighbours."""
+    return simplify_boundaries(spark, read_zone_shapes(spark, table_path(data_dir, "zone_shapes")))
+
+
 def zone_ids_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone name to the id of its first shape."""
     return spatial.zone_ids_by_name(_rings(spark, data_dir))

@@ -1,7 +1,7 @@
 """Benchmark passages inside training documents.
 
 The runs of 13 consecutive words of all benchmark items form a hash set that
-every task holds. The words of each document are scanned once; where the
+every worker process holds. The words of each document are scanned once; where the
 rolling hash of a run is in the set, the words themselves are compared, so a
 hash alone never marks a word.
 """
@@ -9,16 +9,19 @@ hash alone never marks a word.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstar.llm.text import WordHashes, alnum_words, gram_hashes, small_batches
+from tripstar.llm.text import alnum_words, gram_hashes, small_batches
+from tripstar.session import stored
 
 WINDOW = 13
 #: Characters of benchmark text whose windows are broadcast at once; more text is scanned in several blocks.
@@ -28,34 +31,70 @@ SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.Str
 
 
 class PassageIndex:
-    """The windows of benchmark items by their number of words, each with the items that have it."""
+    """The windows of benchmark items, found by their hash and compared word by word.
+
+    Words are numbered, so a window takes a few bytes and all are hashed at once.
+    """
 
     def __init__(self, items: list[tuple[str, str | None]]):
-        windows: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
+        self.numbers: dict[bytes, int] = {}  # from 1; 0 stands for words that no item has
+        texts: dict[int, list] = defaultdict(list)
         for item, text in items:
-            words = alnum_words(text)
-            size = min(WINDOW, len(words))
-            for i in range(len(words) - size + 1 if words else 0):
-                windows[size][b" ".join(words[i:i + size])].add(item)
-        self.windows = {size: dict(known) for size, known in windows.items()}
-        self.marks, hashes = {}, WordHashes()
-        for size, known in self.windows.items():  # a table of marks that few other hashes fall on
-            marks = np.zeros(1 << max(16, (64 * len(known)).bit_length()), bool)
-            for window in known:
-                marks[int(gram_hashes(hashes.of(window.split(b" ")), size)[0]) & len(marks) - 1] = True
-            self.marks[size] = marks
-
-    def scan(self, words: list[bytes], hashes: WordHashes, hit: np.ndarray) -> set[str]:
+            if words := alnum_words(text):
+                ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
+                texts[min(WINDOW, len(ids))].append((item, np.array(ids, np.int32)))
+        self.windows = [_Windows(size, same) for size, same in texts.items()]
+
+    def scan(self, words: list[bytes], hit: np.ndarray) -> set[str]:
         """Mark the words that lie in a known window; the items whose windows occur."""
-        found, word_hashes = set(), hashes.of(words)
-        for size, known in self.windows.items():
-            marks = self.marks[size]
-            grams = gram_hashes(word_hashes, size)
-            for i in np.flatnonzero(marks[grams & np.uint64(len(marks) - 1)]).tolist():
-                if items := known.get(b" ".join(words[i:i + size])):
-                    hit[i:i + size] = True
-                    found |= items
-        return found
+        ids = np.fromiter((self.numbers.get(w, 0) for w in words), np.int32, len(words))
+        return set().union(*(known.scan(ids, hit) for known in self.windows))
+
+
+class _Windows:
+    """All windows of one size, in the order of their hashes."""
+
+    def __init__(self, size: int, texts: list[tuple[str, np.ndarray]]):
+        self.size, self.items = size, [item for item, _ in texts]
+        self.ids = np.concatenate([ids for _, ids in texts])
+        self.ends = np.cumsum([len(ids) for _, ids in texts])
+        starts = np.arange(len(self.ids) - size + 1)
+        starts = starts[starts + size <= self.ends[np.searchsorted(self.ends, starts, "right")]]
+        hashes = gram_hashes(_spread(self.ids), size)[starts]
+        order = np.argsort(hashes)
+        self.hashes, self.starts = hashes[order], starts[order].astype(np.int32)
+        self.marks = np.zeros(1 << (16 * len(starts)).bit_length(), bool)  # few other hashes fall on a mark
+        self.marks[hashes & np.uint64(len(self.marks) - 1)] = True
+
+    def scan(self, ids: np.ndarray, hit: np.ndarray) -> set[str]:
+        hashes, found = gram_hashes(_spread(ids), self.size), set()
+        at = np.flatnonzero(self.marks[hashes & np.uint64(len(self.marks) - 1)])
+        first, last = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
+        reach, known = np.arange(self.size), last > first
+        for i, a, b in zip(at[known].tolist(), first[known].tolist(), last[known].tolist()):
+            starts = self.starts[a:b]
+            same = starts[(self.ids[starts[:, None] + reach] == ids[i:i + self.size]).all(axis=1)]
+            if len(same):
+                hit[i:i + self.size] = True
+                found.update(np.searchsorted(self.ends, same, "right").tolist())
+        return {self.items[k] for k in found}
+
+
+def _spread(ids: np.ndarray) -> np.ndarray:
+    """Word numbers as 64-bit values that differ in all bits."""
+    values = ids.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(29))
+
+
+_index: dict[str, PassageIndex] = {}
+
+
+def _index_of(block: str, items: Broadcast) -> PassageIndex:
+    """The index of a block, built once by each worker process; it replaces that of the block before."""
+    if block not in _index:
+        _index.clear()
+        _index[block] = PassageIndex(items.value)
+    return _index[block]
 
 
 def _spans(hit: np.ndarray) -> list[dict]:
@@ -88,8 +127,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast([(r.item, r.text) for r in rows])
 
-        def scan(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            passages, hashes = PassageIndex(index.value), WordHashes()
+        def scan(batches: Iterator[pa.RecordBatch], name=uuid.uuid4().hex, index=index) -> Iterator[pa.RecordBatch]:
+            passages = _index_of(name, index)
             for batch in small_batches(batches, text_col):
                 counts, spans, matched = [], [], []
                 before = zip(batch.column("hit_spans").to_pylist(), batch.column("hit_items").to_pylist())
@@ -98,7 +137,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                     hit = np.zeros(len(words), bool)
                     for span in old_spans:
                         hit[span["start"]:span["end"]] = True
-                    matched.append(sorted(passages.scan(words, hashes, hit).union(old_items)))
+                    matched.append(sorted(passages.scan(words, hit).union(old_items)))
                     counts.append(len(words))
                     spans.append(_spans(hit))
                 yield pa.RecordBatch.from_arrays(
@@ -106,6 +145,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                      pa.array(matched, pa.list_(pa.string()))], found.names)
 
         result = result.mapInArrow(scan, found)
+        if block < blocks - 1:  # so that no two blocks are in memory at once
+            result = stored(spark, result, "scanned-documents")
     return result
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ def test_both_archive_versions_become_equal_records(spark):
             block = b"HTTP/1.1 200 OK\r\nX-Key: %d\r\n\r\n%b" % (10 * version + i, payload)
             data += b"http://a/ 1.2.3.4 20200102030405 text/html%b %d\n%b\n" % (more, len(block), block)
         archives.append((data,))
-    arc.write_archives(spark.createDataFrame(archives, "archive binary"), folder, "\n")
+    arc.write_archives(spark.createDataFrame(archives, "archive binary"), folder, b"\n", "gzip")
     arc.convert_arc(spark, folder, out, F.regexp_extract("http_header", r"X-Key: (\d+)", 1))
     got = {r["key"]: (r["record_type"], r["refers_to"], r["payload_bytes"], r["payload_digest"]) for r in arc.read_warc(spark, out).collect()}
     first = {}
@@ -101,3 +103,17 @@ def test_both_archive_versions_become_equal_records(spark):
         kind = ("response", None) if start == key else ("revisit", start)
         assert got[key] == (*kind, len(payload), arc.payload_digest(payload))
     assert len(got) == 10
+    for row in spark.read.format("binaryFile").load(out).collect():
+        data, types = bytes(row["content"]), []
+        while data:  # every gzip member is one record
+            member = zlib.decompressobj(wbits=31)
+            types.append([fields["warc-type"] for fields, _ in arc.parse_warc(member.decompress(data))])
+            data = member.unused_data
+        assert types[0] == ["warcinfo"] and types[-1] == [] and all(len(t) == 1 and t != ["warcinfo"] for t in types[1:-1])
+
+
+def test_no_records_give_no_archives(spark):
+    folder, out = fresh_folder(spark, "arc"), fresh_folder(spark, "warc")
+    arc.write_archives(spark.createDataFrame([], "archive binary"), folder, b"\n", "gzip")
+    arc.convert_arc(spark, folder, out, F.lit(1))
+    assert arc.read_warc(spark, out).count() == 0

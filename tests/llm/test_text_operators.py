@@ -7,7 +7,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import keep_known_languages
 from tripstar.llm import decontamination as dec
 from tripstar.llm import secret_scan
@@ -60,6 +62,30 @@ def test_documents_without_any_language_label_stay(spark):
     assert sorted(r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()) == [0, 1]
 
 
+def test_texts_in_an_unlabelled_language_go(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang IS NOT NULL AND length(text) > 30")
+    before = docs.groupBy("lang").count().collect()
+    kept = keep_known_languages(spark, docs.withColumn("lang", F.expr("nullif(lang, 'de')")), "")
+    assert kept.columns == docs.columns
+    rows = kept.select("doc_id", F.col("lang").alias("found")).join(docs, "doc_id").select("lang", "found").collect()
+    for lang, count in before:
+        share = sum(r["lang"] == lang for r in rows) / count
+        assert share < 0.1 if lang == "de" else share >= 0.99
+    assert sum(r["found"] == r["lang"] for r in rows) >= 0.95 * len(rows)
+
+
+def test_the_pipeline_gives_the_tokens_of_every_text_that_is_left(spark, data_root, model_path):
+    folder = os.path.join(data_root, "odd")
+    result = corpus_pipeline.run(spark, folder)
+    assert result.columns == ["doc_id", "source", "lang", "token_ids", "n_tokens"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    decoded = decode_ids(result, read_vocabulary(model_path)).select("doc_id", "decoded")
+    rows = decoded.join(docs.select("doc_id", "text").distinct(), "doc_id").collect()
+    texts = {r["decoded"] for r in rows}
+    assert len(texts) == result.count() > 0.5 * docs.select("text").distinct().count()
+    assert {" ".join(r["decoded"].split()) for r in rows} <= {" ".join(r["text"].split()) for r in rows}
+
+
 def test_secrets_equal_plain_searches():
     rng = random.Random(4)
     parts = ["password", "Token", "api_key", "apikey=", " = ", ": ", '"', "abc123XYZ", "AKIA", "ABCDEFGHIJ123456", "İK ſ",

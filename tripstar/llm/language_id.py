@@ -23,6 +23,8 @@ PROFILE_LENGTH = 300
 #: Labelled documents from which a language's profile is learned, about this many at most.
 TRAINING_DOCS_PER_LANGUAGE = 2000
 UNDETERMINED = "und"
+FAR_FROM_PROFILE = 0.002
+LOWEST_MARGIN = 0.1
 
 _LETTER = regex.compile(r"\p{L}")
 #: ASCII letters and all bytes of other characters stay, the rest separates words.
@@ -122,3 +124,17 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_co
                 schema.names)
 
     return docs.mapInArrow(identify, schema)
+
+
+def lowest_scores(labelled: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text",
+                  lang_col: str = "lang") -> dict[str, float]:
+    """For each language the score below which a text is taken for one in a language without a profile.
+
+    It lies LOWEST_MARGIN below the score that all but the share FAR_FROM_PROFILE
+    of the language's labelled texts reach, so nearly all of these stay above it.
+    Languages without a text that gets its own label are left out.
+    """
+    texts = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    scores = identify_languages(texts, profiles).where("lang_pred = lang") \
+        .groupBy("lang").agg(F.percentile_approx("score", FAR_FROM_PROFILE).alias("lowest"))
+    return {row.lang: (1 - LOWEST_MARGIN) * row.lowest for row in scores.collect()}

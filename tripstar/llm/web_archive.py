@@ -16,6 +16,7 @@ import gzip
 import uuid
 from base64 import b32encode
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from hashlib import sha1
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ from tripstar.llm.text import small_batches
 from tripstar.session import stored
 
 ARCHIVE_BYTES = 8 << 20  # after so many bytes a new archive begins
+LAST_MEMBER = gzip.compress(b"", mtime=0)  # an empty one marks the end of a compressed archive
 VERSION_1 = b"URL IP-address Archive-date Content-type Archive-length"
 VERSION_2 = b"URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"
 
@@ -117,6 +119,20 @@ def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at = start + length + 4
 
 
+def compressed(record: bytes) -> bytes:
+    """The record as a gzip member of its own, so that readers can begin at its offset."""
+    return gzip.compress(record, mtime=0)
+
+
+def warcinfo_record() -> bytes:
+    """The first record of an archive, which says what the others are."""
+    block = b"format: WARC File Format 1.1\r\ndescription: converted from ARC\r\n"
+    lines = ["WARC/1.1", "WARC-Type: warcinfo", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>",
+             f"WARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}", "Content-Type: application/warc-fields",
+             f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
 def pack(records: Iterator[bytes], head: bytes = b"") -> Iterator[bytes]:
     """Records joined to archives that each begin with `head` and end after ARCHIVE_BYTES."""
     parts, size = [head], 0
@@ -130,14 +146,15 @@ def pack(records: Iterator[bytes], head: bytes = b"") -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def write_archives(archives: DataFrame, path: str, end: str) -> None:
-    """Write every row of the one binary column as a gzip-compressed file of its own.
+def write_archives(archives: DataFrame, path: str, end: bytes, compression: str = "none") -> None:
+    """Write every row of the one binary column as a file of its own.
 
     All archives must end with `end`, which the writer puts in place anew.
     """
     content = F.col(archives.columns[0])
     archives.select(F.substring(content, F.lit(1), F.octet_length(content) - len(end)).cast("string")) \
-        .write.option("maxRecordsPerFile", 1).option("lineSep", end).option("compression", "gzip").text(path)
+        .write.option("maxRecordsPerFile", 1).option("encoding", "ISO-8859-1").option("lineSep", end.decode("latin-1")) \
+        .option("compression", compression).text(path)
 
 
 def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, key: Column) -> None:
@@ -145,7 +162,8 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, key: Column)
 
     `key` is a number from the columns of ARC_RECORD that names a record. Of
     records with equal payloads, also empty ones, that with the smallest key
-    becomes a response and the others revisit it. A folder without records
+    becomes a response and the others revisit it. Every archive begins with a
+    warcinfo record, and every record is compressed by itself. A folder without records
     gives one without archives.
     """
     records = read_arc(spark, arc_path).withColumn("key", key.cast("long")).withColumn("same", F.sha1("payload"))
@@ -158,13 +176,13 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, key: Column)
         def lines() -> Iterator[bytes]:
             for batch in small_batches(batches, "payload"):
                 for url, ip, date, _, header, payload, key, first in zip(*(c.to_pylist() for c in batch.columns)):
-                    yield warc_record(url, ip, date, header, payload, payload_digest(payload), str(key),
-                                      None if first is None else str(first))
+                    yield compressed(warc_record(url, ip, date, header, payload, payload_digest(payload), str(key),
+                                                 None if first is None else str(first)))
 
-        for archive in pack(lines()):
-            yield pa.RecordBatch.from_arrays([pa.array([archive], pa.binary())], ["archive"])
+        for archive in pack(lines(), compressed(warcinfo_record())):
+            yield pa.RecordBatch.from_arrays([pa.array([archive + LAST_MEMBER], pa.binary())], ["archive"])
 
-    write_archives(marked.mapInArrow(write, "archive binary"), warc_path, "\r\n")
+    write_archives(marked.mapInArrow(write, "archive binary"), warc_path, LAST_MEMBER)
 
 
 WARC_RECORD = "key long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
@@ -179,6 +197,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for data in _contents(batches):
             rows = []
             for fields, block in parse_warc(data):
+                if fields["warc-type"] == "warcinfo":
+                    continue
                 size, digest = int(fields["warc-payload-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
                 if fields["warc-type"] == "response":
                     payload = block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block

@@ -6,12 +6,15 @@ before kept. Run the whole pipeline with `run(spark, data_dir)`.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.llm.decontamination import drop_contaminated
 from tripstar.llm.exact_copies import drop_exact_copies
-from tripstar.llm.language_id import UNDETERMINED, identify_languages, learn_profiles
+from tripstar.llm.language_id import identify_languages, learn_profiles, lowest_scores
 from tripstar.llm.near_duplicates import drop_near_duplicates
 from tripstar.llm.piece_tokens import encode_texts
 from tripstar.llm.queries import piece_vocabulary, read_table
@@ -19,15 +22,19 @@ from tripstar.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is in one of the labelled languages; texts that are NULL or without a letter go.
+    """Documents whose text is in one of the labelled languages, with that language in `lang`.
 
-    If no document has a label, there is no language to compare with, and all others stay.
+    Texts that are NULL, without a letter or too far from all labelled languages
+    go. If no document has a label, there is no language to compare with, and all
+    texts with a letter stay as they are.
     """
     profiles = learn_profiles(docs)
-    if not profiles:
+    lowest = lowest_scores(docs, profiles) if profiles else {}
+    if not lowest:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(docs, profiles, lang_col="_lang", score_col="_score")
-    return judged.where(F.col("_lang") != UNDETERMINED).select(*docs.columns)
+    near = reduce(or_, ((F.col("_lang") == lang) & (F.col("_score") >= score) for lang, score in lowest.items()))
+    return judged.where(near).withColumn("lang", F.col("_lang")).select(*docs.columns)
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

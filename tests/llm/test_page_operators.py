@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripstar.llm import web_archive as arc
+from tripstar.llm import main_text, web_archive as arc
 from tripstar.llm.main_text import content_lines, extract_main_text
-from tripstar.llm.url_filter import host_rule, judge_urls, word_rule
+from tripstar.llm.url_filter import UrlRule, filter_list_rules, host_rule, judge_urls, rule_table, word_rule
 from tripstar.session import fresh_folder
 
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body>
@@ -65,6 +67,27 @@ def test_a_teaser_article_does_not_replace_a_longer_story():
         assert set(STORY) <= set(content_lines(page))
 
 
+def unmarked(html: str) -> str:
+    """The page with plain div elements for its sections, and without classes, ids and roles."""
+    html = re.sub(r"<(/?)(article|main|section|nav|header|footer|aside|form|menu|dialog)\b", r"<\1div", html, flags=re.I)
+    return re.sub(r"""\s(class|id|role)=("[^"]*"|'[^']*'|[^\s>]+)""", "", html)
+
+
+def test_pages_need_no_marks(spark, sf001):
+    pages = [r["html"] or "" for r in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect()]
+    same = sum(content_lines(unmarked(html)) == content_lines(html) for html in pages)
+    assert same >= 0.95 * len(pages) > 100
+
+
+def test_density_tells_a_text_from_a_longer_menu(monkeypatch):
+    menu = "".join(f"<li><a href='/{i}'>Topic number {i}</a></li>" for i in range(200))
+    text = ["A headline", *(f"Sentence {i} goes on for a while, as those of running text do, and then it ends." for i in range(9))]
+    page = f"<body><div><ul>{menu}</ul></div><div><h1>{text[0]}</h1>{''.join(f'<p>{t}</p>' for t in text[1:])}</div></body>"
+    assert content_lines(page) == text
+    monkeypatch.setattr(main_text, "_dense", lambda lines: np.ones(len(lines), bool))
+    assert content_lines(page) != text
+
+
 def test_pages_without_text_and_blocks_apart(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, "<p>", "a"), (4, "plain", "a"), (5, "<p>a<p>b", "a")], "page_id long, html string, text string")
     assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {1: "", 2: "", 3: "", 4: "plain", 5: "a\n\nb"}
@@ -81,6 +104,29 @@ def test_the_longest_address_rule_wins(spark):
     assert (got[0]["host"], got[0]["path"], got[8]["host"]) == ("example.org", "/en/1", "")
 
 
+def test_rules_of_a_filter_list(spark):
+    lines = ["! made up for the test", "[Adblock Plus 2.0]", "", "||ads.example.com^", "@@||ads.example.com/help/", "/banner/*/img^", "|https://old.net/",
+             "track?id=", "||popup.org^$document", "||third.org^$third-party", "example.com##.ad", "/page.html|", "||B\u00fccher.de^"]
+    rules = filter_list_rules(spark.createDataFrame([(t,) for t in lines], "value string"))
+    fits = {"http://x.ads.example.com/a": "||ads.example.com^", "http://ads.example.com": "||ads.example.com^", "http://ads.example.com.net/": None,
+            "http://ads.example.com/help/1": "@@||ads.example.com/help/", "http://a.b/banner/x/img": "/banner/*/img^", "http://a.b/banner/ximg": None,
+            "https://old.net/": "|https://old.net/", "http://old.net/": None, "https://a.b/?u=https://old.net/": None, "http://a.b/mytrack?id=3": "track?id=",
+            "http://popup.org/": "||popup.org^$document", "http://third.org/": None, "http://a.b/PAGE.html": "/page.html|", "http://a.b/page.html?x": None,
+            "http://b\u00fccher.de/": "||B\u00fccher.de^", "http://a.b/?u=ads.example.com": None}
+    got = judge_urls(spark.createDataFrame([(u,) for u in fits], "url string"), rules).collect()
+    assert {r["url"]: r["rule"] for r in got} == fits
+    assert all(r["verdict"] == ("allow" if r["rule"] is None or r["rule"].startswith("@@") else "block") for r in got)
+    assert judge_urls(spark.createDataFrame([], "url string"), rules).count() == 0
+
+
+def test_as_many_rules_as_published_lists_have(spark):
+    lines = spark.range(50_000).select(F.format_string("||host%d.example.com^", "id").alias("value"))
+    urls = spark.range(0, 100_000, 100).select(F.format_string("http://www.host%d.example.com/", "id").alias("url"))
+    rules = filter_list_rules(lines).union(rule_table(spark, (UrlRule("any", "host7.*/", (), "allow", 0),)))
+    verdicts = judge_urls(urls, rules).groupBy("verdict").count().collect()
+    assert {r["verdict"]: r["count"] for r in verdicts} == {"block": 500, "allow": 500}
+
+
 def test_both_archive_versions_become_equal_records(spark):
     """Made-up archives of two versions with equal, empty and misleading payloads."""
     payloads = [b"<p>\r\n\r\nWARC/1.1\r\n", b"", b"same", b"same", b""]

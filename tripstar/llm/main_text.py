@@ -45,6 +45,7 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 CONTENT_ROOTS = ("article", "main")
 #: Elements that can hold a region of several blocks.
 CONTAINERS = frozenset("article main section div td center body html".split())
+PARTS = CONTAINERS - {"body", "html"}
 HEADLINES = ("h1", "h2")
 SIGMA = 1.5  # lines over which the ratio is smoothed
 NEARLY_ALL = 0.9
@@ -199,7 +200,12 @@ def content_lines(html: str | None) -> list[str]:
     in_roots = [not roots.isdisjoint(around) for _, around, _ in lines]
     if 2 * sum(len(text) for (text, _, _), content, inside in zip(lines, dense, in_roots) if content and inside) > total:
         return [text for (text, _, _), inside in zip(lines, in_roots) if inside]
-    # Otherwise the innermost container of nearly all of the dense text is the region.
+    # Otherwise the innermost part of the page that holds a headline and most of the dense text is the main text.
+    headed = {e for i in headlines for e in lines[i][1] if e[0] in PARTS and 2 * votes[e] > total}
+    if headed:
+        part = max(headed, key=lambda e: e[1])
+        return [text for text, around, _ in lines if part in around]
+    # Without one, the innermost container of nearly all of the dense text is the region.
     region = max((e for e, n in votes.items() if e[0] in CONTAINERS and n >= NEARLY_ALL * total), key=lambda e: e[1], default=None)
     if region is None:
         return [text for (text, _, _), content in zip(lines, dense) if content]

@@ -117,6 +117,7 @@ def test_rules_of_a_filter_list(spark):
     assert {r["url"]: r["rule"] for r in got} == fits
     assert all(r["verdict"] == ("allow" if r["rule"] is None or r["rule"].startswith("@@") else "block") for r in got)
     assert judge_urls(spark.createDataFrame([], "url string"), rules).count() == 0
+    assert {r["verdict"] for r in judge_urls(spark.createDataFrame([("http://a.b/",), (None,)], "url string"), ()).collect()} == {"allow"}
 
 
 def test_as_many_rules_as_published_lists_have(spark):

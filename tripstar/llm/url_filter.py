@@ -24,7 +24,7 @@ SCHEME = r"^(?s:(?!://).)*://"
 HOST = SCHEME + r"([^/?#]*\.)?"
 #: What `^` stands for in filter lists: the end or a character that separates parts of an address.
 SEPARATOR = r"(?:[^\\p{L}\\p{N}_.%-]|\$)"
-RULES = "name string, pattern string, tokens array<string>, verdict string, rank int"
+RULES = "array<struct<name: string, pattern: string, tokens: array<string>, verdict: string, rank: int>>"
 
 
 @dataclass(frozen=True)
@@ -83,8 +83,9 @@ def _tokens(address: Column) -> Column:
 
 
 def rule_table(spark: SparkSession, rules: tuple[UrlRule, ...]) -> DataFrame:
-    """Rules written by hand as a table."""
-    return spark.createDataFrame([(r.name, r.pattern, list(r.tokens), r.verdict, r.rank) for r in rules], RULES)
+    """A few rules written by hand as a table; longer lists are read from storage."""
+    rows = [F.struct(F.lit(r.name), F.lit(r.pattern), F.array(*map(F.lit, r.tokens)), F.lit(r.verdict), F.lit(r.rank)) for r in rules]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows).cast(RULES)))
 
 
 def filter_list_rules(lines: DataFrame) -> DataFrame:

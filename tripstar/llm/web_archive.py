@@ -121,7 +121,7 @@ def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def compressed(record: bytes) -> bytes:
     """The record as a gzip member of its own, so that readers can begin at its offset."""
-    return gzip.compress(record, mtime=0)
+    return gzip.compress(record, compresslevel=6, mtime=0)
 
 
 def warcinfo_record() -> bytes:

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tripstar.llm import near_duplicates
 from tripstar.llm.exact_copies import drop_exact_copies, mark_exact_copies
 from tripstar.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 
@@ -73,10 +74,35 @@ def test_components_equal_all_pairs(spark, edited_texts, monkeypatch):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_components(spark, docs).collect()}
     assert got == {i: (sizes[i], c) for i, c in enumerate(found)}
     assert len(set(found)) < len(found) - 10
+    whole = near_duplicate_components(spark, docs, sketched=False).collect()
+    assert {r["doc_id"]: r["component_id"] for r in whole} == dict(enumerate(found))
     monkeypatch.setattr("tripstar.llm.near_duplicates.CELL_SHINGLES", 150)  # clusters are compared in parts
     kept = {r["doc_id"] for r in drop_near_duplicates(spark, docs).collect()}
     assert kept == {i for i, c in enumerate(found) if i == c}
 
 
+def test_large_groups_of_copies_and_shared_passages(spark, monkeypatch):
+    """Made-up texts: copies of one text with up to a fifth of it replaced, and texts half of which is one passage."""
+    rng = random.Random(8)
+    fresh = lambda n: [f"x{rng.randrange(10**9)}" for _ in range(n)]
+    base, passage = fresh(100), fresh(60)
+    texts = []
+    for _ in range(60):
+        cut = rng.randrange(0, 22)
+        texts.append(" ".join(fresh(cut) + base[cut:]))
+        texts.append(" ".join(passage + fresh(55)))
+    found, _ = _components(texts)
+    monkeypatch.setattr("tripstar.llm.near_duplicates.CELL_SHINGLES", 1500)
+    compared = []
+    real = near_duplicates.link_cells
+    monkeypatch.setattr(near_duplicates, "link_cells",
+                        lambda spark, docs, cells: compared.append(cells) or real(spark, docs, cells))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_components(spark, _docs(spark, texts)).collect()}
+    assert got == dict(enumerate(found))
+    assert found.count(0) > 30
+    met = {r["node"] for cells in compared for r in cells.collect()}
+    assert not any(node % 2 for node in met)  # texts that only share the passage are never compared
+
+
 def test_no_documents_have_no_components(spark):
     assert near_duplicate_components(spark, _docs(spark, ["a"]).limit(0)).count() == 0

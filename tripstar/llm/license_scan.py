@@ -1,11 +1,12 @@
-"""Licence names and notices in texts, found by diagonal voting.
+"""Licence names, notices and whole licence texts in documents, found by diagonal voting.
 
-The hash of every pair of consecutive words is joined with the positions of
-that pair in the templates. A match votes for a diagonal: the document
+The hash of every pair of consecutive words (for whole licence texts, of every
+four) is joined with its positions in the templates. A match votes for a diagonal: the document
 position minus the template position, which is where the template would
 begin. Neighbouring diagonals are merged, so notices with a few words more or
 less stay whole, and the words of each span with enough votes are compared
-with the template.
+with the template. Where several licence texts fit the same words, such as two
+versions of one licence, the one that explains most of them counts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +27,47 @@ from tripstar.llm.tables import measured
 from tripstar.llm.text import WordHashes, alnum_words, gram_hashes, lists_of, small_batches
 from tripstar.session import stored
 
-GRAM = 2
-SHIFT = 4          # diagonals of one notice are at most so far from the next
+SHIFT = 4          # diagonals of one notice are at most so far from the next; in a text, a twentieth of its words
+LEAST_VOTES = 8    # of a diagonal of a whole text; other licences share shorter phrases with it
 LEAST_ALIKE = 0.7  # of a notice's words, to count as found
 
 
 @dataclass(frozen=True)
 class Template:
-    """A licence's name, which must stand word for word, or a notice, which may differ a little."""
+    """A licence's name, which must stand word for word, or a notice or whole text, which may differ a little."""
 
     label: str
     text: str
     exact: bool
+    gram: int = 2  # consecutive words that are looked up together
 
-    @property
+    @cached_property
     def words(self) -> list[bytes]:
         return alnum_words(self.text)
 
+    @property
+    def whole(self) -> bool:
+        return self.gram > 2
+
+    def alike(self, words: list[bytes]) -> float:
+        """How much of the template the words repeat, from 0 to 1."""
+        if self.exact:
+            return float(words == self.words)
+        if not self.whole:
+            return SequenceMatcher(None, self.words, words, autojunk=False).ratio()
+        grams = {tuple(words[i:i + self.gram]) for i in range(len(words) - self.gram + 1)}
+        found = np.zeros(len(self.words), bool)
+        for i in range(len(self.words) - self.gram + 1):
+            if tuple(self.words[i:i + self.gram]) in grams:
+                found[i:i + self.gram] = True
+        return float(found.mean())
+
+
+def read_license_texts(folder: str | Path = Path(__file__).parent / "license_texts") -> tuple[Template, ...]:
+    """A template for every .txt file of a folder, labelled with the file's name; by default, common licences."""
+    texts = (Template(path.stem, path.read_text(encoding="utf-8"), False, gram=4) for path in sorted(Path(folder).glob("*.txt")))
+    return tuple(t for t in texts if len(t.words) >= t.gram)
+
 
 NAMES = (
     Template("gpl", "gnu general public license", True),
@@ -69,52 +96,70 @@ PLACES = T.ArrayType(T.StructType([
 
 
 def template_grams(spark: SparkSession, templates: tuple[Template, ...]) -> DataFrame:
-    """(gram, template, place) for every pair of words of every template."""
+    """(gram, template, place) for every run of words that is looked up, of every template."""
     hashes = WordHashes()
     rows = [(int(g), t, i) for t, template in enumerate(templates)
-            for i, g in enumerate(gram_hashes(hashes.of(template.words), GRAM).view(np.int64))]
+            for i, g in enumerate(gram_hashes(hashes.of(template.words), template.gram).view(np.int64))]
     return spark.createDataFrame(rows, "gram long, template int, place int")
 
 
-def _gram_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
-    for batch in small_batches(batches, "text"):
-        grams = [gram_hashes(hashes.of(alnum_words(t)), GRAM).view(np.int64) for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("_key"), lists_of(grams, np.int64)], ["_key", "grams"])
-
-
 def vote(spark: SparkSession, texts: DataFrame, templates: tuple[Template, ...]) -> DataFrame:
     """(_key, spans) of the texts in which a template has enough votes; texts has _key and text."""
-    sizes = F.array(*(F.lit(len(t.words) - 1) for t in templates))
-    exact = F.array(*(F.lit(t.exact) for t in templates))
-    diagonals = texts.mapInArrow(_gram_lists, "_key long, grams array<long>") \
+    def gram_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in small_batches(batches, "text"):
+            words = [hashes.of(alnum_words(t)) for t in batch.column("text").to_pylist()]
+            for gram in lengths:
+                grams = lists_of([gram_hashes(w, gram).view(np.int64) for w in words], np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column("_key"), grams], ["_key", "grams"])
+
+    lengths = sorted({t.gram for t in templates})
+    of_template = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("template") + 1)
+    size = of_template([len(t.words) - t.gram + 1 for t in templates])
+    exact = of_template([t.exact for t in templates])
+    shift = of_template([max(SHIFT, len(t.words) // 20) if t.whole else SHIFT for t in templates])
+    diagonals = texts.mapInArrow(gram_lists, "_key long, grams array<long>") \
         .withColumn("_row", F.monotonically_increasing_id()) \
         .select("_key", "_row", F.posexplode("grams").alias("at", "gram")) \
         .join(F.broadcast(template_grams(spark, templates)), "gram") \
         .groupBy("_key", "_row", "template", (F.col("at") - F.col("place")).alias("diagonal")) \
-        .agg(F.count("*").alias("votes"), F.min("at").alias("start"), (F.max("at") + GRAM).alias("end"))
+        .agg(F.count("*").alias("votes"), F.min("at").alias("start"), (F.max("at") + of_template([t.gram for t in templates])).alias("end"))
     of_text = Window.partitionBy("_key", "_row", "template").orderBy("diagonal")
-    apart = F.element_at(exact, F.col("template") + 1) | \
-        (F.col("diagonal") - F.lag("diagonal", 1, -10 * SHIFT).over(of_text) > SHIFT)
-    return diagonals.withColumn("group", F.sum(apart.cast("int")).over(of_text)) \
+    least = of_template([min(LEAST_VOTES, len(t.words) - t.gram + 1) if t.whole else 1 for t in templates])
+    before = F.lag("diagonal").over(of_text)
+    apart = exact | before.isNull() | (F.col("diagonal") - before > shift)
+    return diagonals.where(F.col("votes") >= least).withColumn("group", F.sum(apart.cast("int")).over(of_text)) \
         .groupBy("_key", "_row", "template", "group") \
         .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end")) \
-        .withColumn("size", F.element_at(sizes, F.col("template") + 1)) \
-        .where(F.col("votes") >= F.when(F.element_at(exact, F.col("template") + 1), F.col("size"))
-               .otherwise(F.col("size") * LEAST_ALIKE / 2)) \
+        .where(F.col("votes") >= F.when(exact, size).otherwise(size * LEAST_ALIKE / 2)) \
         .groupBy("_key").agg(F.collect_set(F.struct("template", "start", "end")).alias("spans"))
 
 
-def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = NAMES + NOTICES, id_col: str = "doc_id",
+def best_texts(places: list[tuple[Template, dict]]) -> list[dict]:
+    """The places without those of whole texts that overlap by half with a text which explains more words."""
+    explained = lambda p: (p[1]["alike"] * len(p[0].words), p[1]["alike"])
+    shared = lambda a, b: min(a["end"], b["end"]) - max(a["start"], b["start"])
+    shorter = lambda a, b: min(a["end"] - a["start"], b["end"] - b["start"])
+    kept = [place for template, place in places if not template.whole]
+    texts = []
+    for _, place in sorted((p for p in places if p[0].whole), key=explained, reverse=True):
+        if all(2 * shared(place, t) < shorter(place, t) for t in texts):
+            texts.append(place)
+    return kept + texts
+
+
+def find_licenses(docs: DataFrame, templates: tuple[Template, ...] | None = None, id_col: str = "doc_id",
                   text_col: str = "text", places_col: str = "licenses") -> DataFrame:
     """Every row of docs with n_words and the places of licence templates, in place of the text.
 
+    Without templates, these are the names and notices above and the common licence texts.
     A place has the template's label, whether it is exact, its first word and
     the word after its last, and how alike the words are (1 for exact ones).
     NULL texts have no words. Repeated rows have the same places each. Columns
     named like the new ones are replaced; others pass through.
     """
     spark = docs.sparkSession
+    templates = NAMES + NOTICES + read_license_texts() if templates is None else templates
     docs = docs.drop(*({"n_words", places_col} - {text_col}))
     keyed = docs.withColumn("_key", F.xxhash64(id_col, text_col))
     spans = stored(spark, vote(spark, keyed.select("_key", F.col(text_col).alias("text")), templates), "license-spans")
@@ -129,14 +174,13 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = NAMES + NOT
             for text, marked in zip(batch.column(text_col).to_pylist(), batch.column("spans").to_pylist()):
                 words, places = alnum_words(text), []
                 for span in marked or ():
-                    template, here = templates[span["template"]], words[span["start"]:span["end"]]
-                    alike = float(here == template.words) if template.exact else \
-                        SequenceMatcher(None, template.words, here, autojunk=False).ratio()
+                    template = templates[span["template"]]
+                    alike = template.alike(words[span["start"]:span["end"]])
                     if alike >= LEAST_ALIKE:
-                        places.append({"label": template.label, "exact": template.exact, "start": span["start"],
-                                       "end": span["end"], "alike": alike})
+                        places.append((template, {"label": template.label, "exact": template.exact, "start": span["start"],
+                                                  "end": span["end"], "alike": alike}))
                 counts.append(len(words))
-                found.append(sorted(places, key=lambda p: (p["start"], p["end"], p["label"])))
+                found.append(sorted(best_texts(places), key=lambda p: (p["start"], p["end"], p["label"])))
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(counts, pa.int64()),
                                               pa.array(found, places_type)], schema.names)
 

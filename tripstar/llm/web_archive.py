@@ -18,6 +18,7 @@ from base64 import b32encode
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from hashlib import sha1
+from io import BytesIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,11 +63,17 @@ def parse_arc(data: bytes) -> Iterator[tuple[str, str, str, str, str, bytes]]:
         yield url, ip, date, kind, (head + gap).decode("latin-1"), payload
 
 
+def uncompressed(data: bytes) -> bytes:
+    """The contents of all gzip members; read as a stream, since gzip.decompress copies the rest after every member."""
+    with gzip.open(BytesIO(data)) as members:
+        return members.read()
+
+
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
     for batch in batches:
         for content in batch.column("content"):
             data = content.as_py()
-            yield gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
+            yield uncompressed(data) if data.startswith(b"\x1f\x8b") else data
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:

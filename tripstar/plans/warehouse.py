@@ -367,8 +367,7 @@ class Warehouse:
             counts = measured.select("source_month", "raw_rows",
                                      F.ceil(F.col("raw_rows") / 2).cast("long").alias("sampled_rows"))
         else:
-            raw = StarFromFiles(self.spark, self.trips_path, None, min(months), max(months)).raw \
-                .where(F.col("source_month").isin(*months))
+            raw = self._batch(min(months), max(months), months).raw
             counts = month_row_counts(raw).select("source_month", "raw_rows",
                                                   F.col("rows_kept").alias("sampled_rows"))
         facts = self.read("trip_fact").where(F.col("source_month").isin(*months)) \

@@ -48,11 +48,12 @@ def stream_request_bursts(spark: SparkSession, landing: str, zones_by_query: Dat
     A request logged twice counts once. Requests up to `latest` behind the
     newest one join their burst, and may join two; later ones may start a burst
     of their own. zones_by_query is read for every batch: pass a stored table.
+    It and the numbers counted lately are joined by shuffles, as they may be large.
     """
     reader = spark.readStream.schema(TRIP_REQUEST_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    zones = zones_by_query.where("zone_id IS NOT NULL").select("query", F.col("zone_id").cast("int").alias("pickup_location_id"))
+    zones = zones_by_query.where("zone_id IS NOT NULL").select("query", F.col("zone_id").cast("int").alias("pickup_location_id")).hint("merge")
 
     def left_by(epoch: int, table: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet(f"{sink}/{table}/batch={epoch}") if epoch >= 0 else spark.createDataFrame([], schema)
@@ -60,7 +61,7 @@ def stream_request_bursts(spark: SparkSession, landing: str, zones_by_query: Dat
     def merge(batch: DataFrame, epoch: int) -> None:
         counted = left_by(epoch - 1, "counted", COUNTED)
         new = distinct_requests(batch.withColumn("query", normalize_address("pickup_address"))).join(zones, "query") \
-            .join(counted.select("request_id"), "request_id", "left_anti").select("request_id", "submitted_at", "pickup_location_id")
+            .join(counted.select("request_id").hint("merge"), "request_id", "left_anti").select("request_id", "submitted_at", "pickup_location_id")
         runs = new.select("pickup_location_id", F.col("submitted_at").alias("started_at"), F.col("submitted_at").alias("ended_at"),
                           F.lit(1).cast("long").alias("requests"))
         merged_path = f"{sink}/merged/batch={epoch}"

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from tests.helpers import trip, write_trips
+from tripstar.functions.dates import duration_minutes_exact
 from tripstar.plans.star_build import StarFromFiles
 
 LARGEST_COMPILED = 8000
@@ -23,3 +25,14 @@ def test_fact_rows_are_made_by_methods_that_java_compiles(spark, tmp_path):
             spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.length())) <= LARGEST_COMPILED
         assert fact.count() == (2 if listed == months[:5] else 3)
+
+
+def test_durations_are_rounded_half_up_without_dividing_decimals(spark):
+    start = dt.datetime(2019, 3, 1, 8)
+    micros = [0, 29, 30, 90, -29, -30, -90, 61_000_000, None]
+    ends = [(start, None if m is None else start + dt.timedelta(microseconds=m)) for m in micros]
+    rows = spark.createDataFrame(ends, "start timestamp_ntz, end timestamp_ntz").select(
+        duration_minutes_exact("start", "end").alias("minutes"))
+    expected = ["0", "0", "0.000001", "0.000002", "0", "-0.000001", "-0.000002", "1.016667", None]
+    assert [r["minutes"] for r in rows.collect()] == [None if e is None else Decimal(e) for e in expected]
+    assert " / " not in rows._jdf.queryExecution().optimizedPlan().toString()  # such a division is many times slower

@@ -8,9 +8,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import raw_frame, trip
+from tests.helpers import raw_frame, trip, write_trips
 from tripstar.operators.cleaning import clean_trips, code_conformance, rejected_trips
-from tripstar.operators.sampling import exact_downsample, sample_digest
+from tripstar.operators.sampling import exact_downsample, sample_cuts, sample_digest
 from tripstar.operators.star import build_datetime_dim, build_trip_fact
 from tripstar.sources.trips import month_of_file, scan_trip_months
 
@@ -57,6 +57,22 @@ def test_a_cut_among_copies_keeps_the_right_number(spark, copies):
     assert exact_downsample(_with_month(raw_frame(spark, records))).count() == (copies + 1) // 2
 
 
+def test_cuts_compute_each_digest_once_a_scan(spark):
+    cuts = sample_cuts(_with_month(raw_frame(spark, _months_of([5, 6]))), "source_month", "row_key", 42, 0.5)
+    assert cuts._jdf.queryExecution().optimizedPlan().toString().count("md5(") == 2  # one scan finds buckets, one keys
+
+
+def test_a_range_of_months_looks_file_names_up(spark, tmp_path):
+    records = [trip(i, m) for i, m in enumerate(["2020-01", "2020-02", "2020-12", "2021-01"])]
+    records.append(dict(trip(9, "2020-03"), source_file="green_tripdata_2020-1x.parquet"))  # made up: names no month
+    path = write_trips(spark, records, str(tmp_path / "trips"))
+    months = scan_trip_months(spark, path, "2020-02", "2021-01")
+    assert sorted((r["row_key"], r["source_month"]) for r in months.collect()) == [
+        (1, dt.date(2020, 2, 1)), (2, dt.date(2020, 12, 1)), (3, dt.date(2021, 1, 1))]
+    assert "try_cast" not in months._jdf.queryExecution().optimizedPlan().toString()
+    assert scan_trip_months(spark, path, "2021-01", "2020-02").count() == 0
+
+
 def test_sampling_shuffles_no_records(spark, capsys):
     exact_downsample(_with_month(raw_frame(spark, _months_of([40])))).explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out

@@ -99,6 +99,23 @@ def test_increments_and_catch_up_equal_a_backfill(spark, setup):
     assert wh.next_load_month().first()["next_month"] == dt.date(2022, 3, 1)
 
 
+def test_catching_up_lays_the_records_out_by_month_and_reads_one_month_a_round(spark, setup, monkeypatch):
+    wh = Warehouse(spark, fresh_folder(spark, "wh"), *setup)
+    wh.create_star_schema()
+    wh._mark([dt.date(2021, 11, 1)], True)
+    rounds = []
+
+    def watched(start, end, **options):
+        folders = {f.rsplit("/", 2)[-2] for f in spark.read.parquet(options.get("trips_path", wh.trips_path)).inputFiles()}
+        rounds.append((start, end, sorted(folders)))
+
+    monkeypatch.setattr(wh, "load_months", watched)
+    wh.catch_up()
+    months = [dt.date(2021, 12, 1), dt.date(2022, 1, 1), dt.date(2022, 2, 1)]
+    folders = [f"source_file=green_tripdata_{m:%Y-%m}.parquet" for m in months]
+    assert rounds == [(m, m, folders) for m in months]
+
+
 def test_reload_of_an_emptied_month_leaves_empty_partitions(spark, setup, tmp_path):
     trips, zones = setup
     wh = _warehouse(spark, trips, zones)

@@ -42,7 +42,7 @@ from tripstar.schemas import (DATETIME_DIM_COLUMNS, DATETIME_DIM_SCHEMA, LOAD_SU
                               LOAD_SUMMARY_SCHEMA,
                               LOCATION_DIM_SCHEMA, MONEY_SUM, TRIP_FACT_COLUMNS,
                               TRIP_FACT_SCHEMA)
-from tripstar.session import staged, stored
+from tripstar.session import staged, staged_folder, stored
 from tripstar.sources.trips import month_start, scan_trip_months
 
 PARTITIONED = {"trip_fact": TRIP_FACT_SCHEMA, "datetime_dim": DATETIME_DIM_SCHEMA}
@@ -305,18 +305,20 @@ class Warehouse:
             marks = marks.where(F.col("batch") == batch)
         return {r["source_month"] for r in marks.collect()}
 
-    def _batch(self, start, end, months: list[dt.date] | None = None) -> StarFromFiles:
-        return StarFromFiles(self.spark, self.trips_path, self.zones_path, start, end,
+    def _batch(self, start, end, months: list[dt.date] | None = None, trips_path: str | None = None) -> StarFromFiles:
+        return StarFromFiles(self.spark, trips_path or self.trips_path, self.zones_path, start, end,
                              months=months)
 
     def load_months(self, start, end, months: list[dt.date] | None = None,
-                    stop_after_fact: bool = False, batch_name: str | None = None) -> list[dt.date]:
+                    stop_after_fact: bool = False, batch_name: str | None = None,
+                    trips_path: str | None = None) -> list[dt.date]:
         """Load the months of [start, end] (or the listed ones) that have records.
 
         Returns the months loaded. With stop_after_fact the run stops after
-        the trip_fact write, as an interrupted load would.
+        the trip_fact write, as an interrupted load would. trips_path names a
+        copy of the months' records to read instead of the trip files.
         """
-        batch = self._batch(start, end, months)
+        batch = self._batch(start, end, months, trips_path)
         present = [m for m in batch.month_sizes if m is not None]
         self._month_sizes.update({m: n for m, n in batch.month_sizes.items() if m is not None})
         if not present:
@@ -413,11 +415,16 @@ class Warehouse:
         Each round loads and commits one month, in order, as the monthly
         increment does, so a stopped run has lost one month's work at most. A
         month without surviving trips is committed too and not loaded again.
+        The records to load are first laid out by month, so that a round reads
+        its own month and not the whole trip table.
         """
         done = max(self.committed_months(), default=None)
         todo = [m for m in self.file_months() if done is None or m > done]
-        for month in todo:
-            self.load_months(month, month)
+        if todo:
+            records = self._batch(todo[0], todo[-1]).raw.drop("source_month").hint("rebalance", "source_file")
+            with staged_folder(self.spark, records, "months-to-load", ("source_file",)) as by_month:
+                for month in todo:
+                    self.load_months(month, month, trips_path=by_month)
         return self.load_summary(todo)
 
     def write_quarantine(self, start=None, end=None) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tripstar.schemas import RAW_TRIP_SCHEMA
+from tripstar.schemas import GEOCODE_RESPONSE_SCHEMA, RAW_TRIP_SCHEMA, TRIP_REQUEST_SCHEMA, ZONE_SHAPES_SCHEMA
 
 DEFAULTS = dict(
     VendorID=1, store_and_fwd_flag="N", RatecodeID=1.0, PULocationID=1, DOLocationID=2,
@@ -47,3 +47,13 @@ ZONE_SCHEMA = T.StructType([T.StructField("LocationID", T.IntegerType()),
                             T.StructField("Borough", T.StringType()),
                             T.StructField("Zone", T.StringType()),
                             T.StructField("service_zone", T.StringType())])
+
+
+def trips_alone(spark: SparkSession, folder: str) -> str:
+    """A data folder with a few trips and two zones; its other tables are empty."""
+    write_trips(spark, [trip(i, "2020-03") for i in range(8)], f"{folder}/green_trips.parquet")
+    tables = {"zone_lookup": ([(1, "B", "One", None), (2, "B", "Two", None)], ZONE_SCHEMA), "zone_shapes": ([], ZONE_SHAPES_SCHEMA),
+              "geocode_responses": ([], GEOCODE_RESPONSE_SCHEMA), "trip_requests": ([], TRIP_REQUEST_SCHEMA)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder

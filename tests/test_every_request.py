@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import trips_alone
 from tripstar import jobs
 from tripstar.plans.new_routes import estimate_new_routes
 
@@ -86,3 +87,9 @@ def test_every_request_gets_its_answer(spark, data_dir, estimated):
         assert tuple(got[key].values()) == (key, a, b, basis, fixed_a or fixed_b, *figures), request
         if plain[key]["status"] == "ok" and a is not None and b is not None:
             assert (a, b, "history", False) == (plain[key]["pickup_location_id"], plain[key]["dropoff_location_id"], basis, fixed_a or fixed_b)
+
+
+def test_trip_files_are_read_once_for_averages_and_estimates(spark, tmp_path):
+    folder = trips_alone(spark, str(tmp_path))
+    for answers in (jobs.answer_all_requests(spark, folder), jobs.estimate_new_routes(spark, folder)):
+        assert not any("green_trips" in file for file in answers.inputFiles())  # their routes, durations and prices are stored

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tripstar.operators.deliveries import changed_records
 
 MARCH, APRIL = dt.date(2020, 3, 1), dt.date(2020, 4, 1)
@@ -21,3 +23,15 @@ def test_added_removed_and_changed_records(spark):
         (103, None, 1, 1, ["fee"]), (104, APRIL, 0, 1, [])]
     assert changed_records(spark, table(same), table(same[::-1]).repartition(5)).isEmpty()
     assert changed_records(spark, table([]), table(same)).count() == len(same)
+
+
+def test_records_are_read_again_only_in_months_that_differ(spark):
+    table = lambda fee: spark.createDataFrame([(1, fee, "N", MARCH), (2, 1.0, "N", APRIL)], SCHEMA)
+    asked = []
+
+    def in_months(months):
+        asked.append(months)
+        return F.col("source_month").isin(*months)
+
+    assert [r["row_key"] for r in changed_records(spark, table(1.0), table(2.0), in_months=in_months).collect()] == [1]
+    assert asked and all(months == [MARCH] for months in asked)

@@ -10,10 +10,12 @@ and compared column by column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.session import stored
+from tripstar.session import stored, stored_together
 
 BUCKETS = 4096  # for each month
 _SUMS = ["records", "sum0", "sum1", "sum2", "sum3"]
@@ -40,19 +42,25 @@ def _differing(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def changed_records(spark: SparkSession, old: DataFrame, new: DataFrame, month: str = "source_month",
-                    key: str = "row_key") -> DataFrame:
+                    key: str = "row_key", in_months: Callable[[list], Column] | None = None) -> DataFrame:
     """One row per record number that differs between two deliveries with the same columns.
 
     Returns key, month, old_records and new_records (how often it occurs in
     each) and changed_columns, the names of columns with other values, empty if
     one delivery lacks the record. NULL equals NULL and NaN equals NaN. Records
     with the same number are copies of each other.
+
+    in_months gives a condition that all records of the listed months meet. One
+    on a stored column lets the second reading skip the files of other months.
     """
-    before, after = [stored(spark, bucket_digests(t, month, key), "delivery-digests") for t in (old, new)]
+    before, after = stored_together(spark, [bucket_digests(t, month, key) for t in (old, new)], "delivery-digests")
     months = _differing(before, after, ["month"]).select(F.col("month").alias("_of"))
     opened = [d.join(F.broadcast(months), F.col("month").eqNullSafe(F.col("_of")), "left_semi") for d in (before, after)]
     buckets = stored(spark, _differing(*opened, ["month", "bucket"]).select(F.col("month").alias("_of"), F.col("bucket").alias("_opened")),
                      "delivery-buckets")
+    differing = [r["_of"] for r in buckets.select("_of").distinct().collect()]
+    if in_months is not None and None not in differing:
+        old, new = (t.where(in_months(differing)) for t in (old, new))
 
     columns = [c for c in old.columns if c not in (month, key)]
     record = F.struct(*columns)

@@ -43,7 +43,7 @@ from tripstar.schemas import (DATETIME_DIM_COLUMNS, DATETIME_DIM_SCHEMA, LOAD_SU
                               LOCATION_DIM_SCHEMA, MONEY_SUM, TRIP_FACT_COLUMNS,
                               TRIP_FACT_SCHEMA)
 from tripstar.session import staged, staged_folder, stored
-from tripstar.sources.trips import month_start, scan_trip_months
+from tripstar.sources.trips import file_name_of, month_start, scan_trip_months
 
 PARTITIONED = {"trip_fact": TRIP_FACT_SCHEMA, "datetime_dim": DATETIME_DIM_SCHEMA}
 COMMITS_SCHEMA = T.StructType([
@@ -469,7 +469,8 @@ class Warehouse:
         whole. They are marked as open first, so `resume` finishes a stopped run.
         """
         old, new = (scan_trip_months(self.spark, path) for path in (self.trips_path, trips_path))
-        changed = stored(self.spark, changed_records(self.spark, old, new), "changed-records")
+        in_months = lambda months: F.col("source_file").isin(*map(file_name_of, months))
+        changed = stored(self.spark, changed_records(self.spark, old, new, in_months=in_months), "changed-records")
         self.trips_path = trips_path
         months = sorted({r["source_month"] for r in changed.select("source_month").distinct().collect()} & self.committed_months())
         if months:

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from tests.helpers import trips_alone
 from tripstar import jobs
 from tripstar.plans import model
 from tripstar.session import fresh_folder
@@ -35,3 +36,8 @@ def test_predictions_without_a_saved_estimator_learn_one_first(spark, sf0001):
     assert len(preds) == known.count() > 0
     assert all(r["predicted_duration_minutes"] is not None and r["predicted_price"] is not None for r in preds)
     assert model.is_saved(spark, path)
+
+
+def test_learning_leaves_the_trips_for_the_route_averages(spark, tmp_path):
+    preds = jobs.predict_trip_estimates(spark, trips_alone(spark, str(tmp_path)), fresh_folder(spark, "model"))
+    assert not any("green_trips" in file for file in preds.inputFiles())  # read once, before learning
